@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tesserae.session import cut_lineage
+
 # Rows of a lookup table that may be broadcast to every executor.  A long key in a
 # broadcast hash relation costs a few dozen bytes, so this keeps a broadcast in the
 # tens of megabytes.  Larger lookups use a shuffle join instead.
@@ -14,9 +16,11 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` with a broadcast hint if it has at most ``max_rows`` rows.
 
-    The count is a small job over the lookup side only.  Above the bound the
-    plain frame is returned and the planner (with adaptive execution) picks a
-    shuffle join.
+    The lookup side is first materialised in the shared checkpoint folder, so the
+    count does not recompute its plan and the join reads the stored rows.  Above
+    the bound the stored frame is returned without a hint and the planner (with
+    adaptive execution) picks a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    stored = cut_lineage(df)
+    n = stored.limit(max_rows + 1).count()
+    return F.broadcast(stored) if n <= max_rows else stored
