@@ -148,3 +148,11 @@ def knn_graph_approx(spark: SparkSession, data_dir: str, k: int = 30, n_dims: in
 def neighbor_connectivities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symmetric fuzzy weights of the PCA neighbour graph."""
     return NB.connectivities(knn_graph(spark, data_dir))
+
+
+def knn_graph_of(matrix: DataFrame, k: int = 30, n_dims: int = 15) -> DataFrame:
+    """The exact PCA neighbour graph of a count matrix (log-normalised, variable genes, scaled)."""
+    bins = _bins(matrix)
+    expr = NM.log_transform(NM.normalize_total(matrix))
+    scores, _ = hvg_pca(expr, bins)
+    return NB.knn(embedding_vectors(scores, n_dims), k)
