@@ -169,11 +169,10 @@ def _dense(df: DataFrame, genes: DataFrame, cols: list[str]) -> DataFrame:
     )
     n = genes.groupBy("sample").agg(F.count(F.lit(1)).alias("ng"))
     idx = F.sequence(F.lit(0), F.col("ng") - 1)
-    return agg.join(bounded_broadcast(n), "sample").select(
-        "sample", "bin",
-        *[F.transform(idx, lambda i, c=c: F.coalesce(F.element_at(F.col(f"m_{c}"), i), F.lit(0.0))).alias(c)
-          for c in cols],
-    )
+    def densify(c):
+        return F.transform(idx, lambda i: F.coalesce(F.element_at(F.col(f"m_{c}"), i), F.lit(0.0))).alias(c)
+
+    return agg.join(bounded_broadcast(n), "sample").select("sample", "bin", *[densify(c) for c in cols])
 
 
 def two_step_candidates(graph: DataFrame) -> DataFrame:
