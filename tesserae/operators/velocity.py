@@ -68,7 +68,8 @@ def preprocess(matrix: DataFrame, variable_genes: DataFrame, min_shared: int = 3
     normed = matrix.join(meds, "sample").select(
         "sample", "bin", "gene", (F.log1p(total) if log else total).alias("total"), *scaled
     )
-    return normed.join(bounded_broadcast(keep), ["sample", "gene"], "left_semi")
+    return normed.join(bounded_broadcast(keep), ["sample", "gene"], "left_semi").select(
+        "sample", "bin", "gene", "total", *LAYERS)
 
 
 def moments(layers: DataFrame, graph: DataFrame) -> DataFrame:
