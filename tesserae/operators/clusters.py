@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 from tesserae.operators.joins import bounded_broadcast
 
 
+def spatial_block_labels(bins: DataFrame, block: int = 8, n_labels: int = 5) -> DataFrame:
+    """Label bins by grid block: ``(floor(cx / block) + 2 * floor(cy / block)) mod n_labels`` as text.
+
+    A cheap, deterministic spatial partition of a chip into alternating domains,
+    used where a clustering is wanted without running one (quick looks, checks).
+    ``bins`` needs ``sample, bin, cx, cy``.
+    """
+    label = F.pmod(F.floor(F.col("cx") / block) + 2 * F.floor(F.col("cy") / block), F.lit(n_labels))
+    return bins.select("sample", "bin", label.cast("bigint").cast("string").alias("cluster"))
+
+
 def cluster_graph(graph: DataFrame, labels: DataFrame) -> DataFrame:
     """Observed over expected edges between clusters, capped at 1 (graph abstraction).
 
@@ -27,10 +38,10 @@ def cluster_graph(graph: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("sample", "ci", "cj").agg(F.count(F.lit(1)).alias("e"))
     )
     sizes = labels.groupBy("sample", F.col("cluster").alias("c")).agg(F.count(F.lit(1)).alias("n"))
-    total = labels.groupBy("sample").agg(F.count(F.lit(1)).alias("N"))
+    total = labels.groupBy("sample").agg(F.count(F.lit(1)).alias("n_total"))
     out = e.groupBy("sample", F.col("ci").alias("c")).agg(F.sum("e").alias("out"))
     stats = bounded_broadcast(sizes.join(out, ["sample", "c"], "left").fillna(0, ["out"]).join(total, "sample"))
-    a = stats.select("sample", F.col("c").alias("cluster_a"), F.col("n").alias("n_a"), F.col("out").alias("out_a"), "N")
+    a = stats.select("sample", F.col("c").alias("cluster_a"), F.col("n").alias("n_a"), F.col("out").alias("out_a"), "n_total")
     b = stats.select("sample", F.col("c").alias("cluster_b"), F.col("n").alias("n_b"), F.col("out").alias("out_b"))
     pairs = a.join(b, "sample").filter(F.col("cluster_a") < F.col("cluster_b"))
     eab = e.select("sample", F.col("ci").alias("cluster_a"), F.col("cj").alias("cluster_b"), F.col("e").alias("e_ab"))
@@ -40,7 +51,7 @@ def cluster_graph(graph: DataFrame, labels: DataFrame) -> DataFrame:
         .join(eba, ["sample", "cluster_a", "cluster_b"], "left")
         .fillna(0, ["e_ab", "e_ba"])
     )
-    expected = (F.col("out_a") * F.col("n_b") + F.col("out_b") * F.col("n_a")) / (F.col("N") - 1)
+    expected = (F.col("out_a") * F.col("n_b") + F.col("out_b") * F.col("n_a")) / (F.col("n_total") - 1)
     conn = F.when(expected > 0, F.least(F.lit(1.0), (F.col("e_ab") + F.col("e_ba")) / expected)).otherwise(F.lit(0.0))
     return both.select("sample", "cluster_a", "cluster_b", conn.alias("connectivity"))
 

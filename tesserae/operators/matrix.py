@@ -205,12 +205,15 @@ def select_genes(df: DataFrame, genes: DataFrame) -> DataFrame:
     return df.join(bounded_broadcast(genes.select("gene").distinct()), "gene", "left_semi")
 
 
-def merge_samples(matrix: DataFrame, genes: DataFrame | None = None) -> DataFrame:
-    """Concatenate per-sample matrices with sample-prefixed bins, optionally on a gene list."""
+def merge_samples(matrix: DataFrame, genes: DataFrame | None = None, keep_position: bool = False) -> DataFrame:
+    """Concatenate per-sample matrices with sample-prefixed bins, optionally on a gene list.
+
+    With ``keep_position`` the bins keep their own grid position ``cx, cy``.
+    """
     rows = matrix if genes is None else select_genes(matrix, genes)
     return rows.select(
         F.concat_ws("_", F.col("sample"), F.col("bin")).alias("bin"),
-        "sample", "gene", "total", "spliced", "unspliced",
+        "sample", "gene", "total", "spliced", "unspliced", *(["cx", "cy"] if keep_position else []),
     )
 
 

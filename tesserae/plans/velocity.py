@@ -6,9 +6,10 @@ graph; the velocity model here is the steady-state ratio fitted on extreme bins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tesserae.operators import clusters as CL
 from tesserae.operators import matrix as MX
 from tesserae.operators import normalize as NM
 from tesserae.operators import velocity as VL
@@ -102,3 +103,45 @@ def terminal_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root and end scores from the stationary states of the velocity chains."""
     bins, vgraph = velocity_graph_of(spark, data_dir)
     return VL.stationary_scores(cut_lineage(VL.transition_matrix(vgraph)), bins)
+
+
+def _bin_times(bins: DataFrame) -> DataFrame:
+    """Bin time along the chip's x axis: ``cx / max cx`` of the sample (0 when that is 0)."""
+    top = F.max("cx").over(Window.partitionBy("sample"))
+    return bins.select(
+        "sample", "bin", "cx", "cy",
+        F.when(top > 0, F.col("cx") / top).otherwise(F.lit(0.0)).alias("time"),
+    )
+
+
+def top_likelihood_genes(spark: SparkSession, data_dir: str, n: int = 300) -> DataFrame:
+    """Genes by descending fit quality (steady-state r2), missing fits last, cut at ``n``."""
+    _, _, _, _, fit = velocity_state(spark, data_dir)
+    return VL.top_genes_by_score(fit.select("sample", "gene", "r2"), "r2", n)
+
+
+def expression_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving averages of the 300 best-fitted genes along bin time, scaled per gene."""
+    _, bins, _, mom, fit = velocity_state(spark, data_dir)
+    genes = VL.top_genes_by_score(fit.select("sample", "gene", "r2"), "r2", 300)
+    return VL.expression_trends(mom, _bin_times(bins).select("sample", "bin", "time"), genes)
+
+
+def rank_dynamical_genes(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Per cluster, velocity genes ranked by how well the fit explains that cluster's bins."""
+    _, bins, _, mom, fit = velocity_state(spark, data_dir)
+    labels = CL.spatial_block_labels(bins)
+    return VL.rank_dynamical_genes(mom, fit, labels, n)
+
+
+def gene_portraits(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    """Moments, fit, velocity, time and position of every bin for the ``n`` best-fitted genes."""
+    _, bins, _, mom, fit = velocity_state(spark, data_dir)
+    genes = VL.top_genes_by_score(fit.select("sample", "gene", "r2"), "r2", n)
+    return VL.gene_portraits(mom, fit, _bin_times(bins), genes)
+
+
+def directed_cluster_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net velocity flow between clusters with a confidence per directed pair."""
+    bins, vgraph = velocity_graph_of(spark, data_dir)
+    return CL.directed_cluster_graph(vgraph, CL.spatial_block_labels(bins))
