@@ -427,3 +427,24 @@ def gene_portraits(mom: DataFrame, fit: DataFrame, times: DataFrame, genes: Data
         "sample", "bin", "gene", ms.alias("ms"), mu.alias("mu"), (F.col("gamma") * ms).alias("fitted"),
         (mu - F.col("gamma") * ms).alias("velocity"), F.col("time").cast("double"), "cx", "cy",
     )
+
+
+def diffusion_pseudotime(comps: DataFrame, root: DataFrame) -> DataFrame:
+    """Distance from the root bin in diffusion space, scaled to [0, 1] per sample.
+
+    ``comps``: ``sample, bin, component, value, eigenvalue``; component 0 (the
+    stationary direction) is left out and component ``k`` is weighted by
+    ``lambda_k / (1 - lambda_k)``, the sum of its powers over all diffusion steps.
+    """
+    c = comps.filter((F.col("component") > 0) & (F.col("eigenvalue") < 1.0 - 1e-9))
+    r = c.join(root, ["sample", "bin"]).select("sample", "component", F.col("value").alias("v0"))
+    w = F.col("eigenvalue") / (1.0 - F.col("eigenvalue"))
+    d = (
+        c.join(r, ["sample", "component"])
+        .groupBy("sample", "bin")
+        .agg(F.sqrt(F.sum((w * (F.col("value") - F.col("v0"))) ** 2)).alias("d"))
+    )
+    top = d.groupBy("sample").agg(F.max("d").alias("dmax"))
+    return d.join(top, "sample").select(
+        "sample", "bin",
+        F.when(F.col("dmax") > 0, F.col("d") / F.col("dmax")).otherwise(F.lit(0.0)).alias("pseudotime"))

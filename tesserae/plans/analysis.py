@@ -10,13 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tesserae.operators import clusters as CL
+from tesserae.operators import communities as CM
 from tesserae.operators import decomposition as DC
 from tesserae.operators import exports as EX
+from tesserae.operators import layout as LY
+from tesserae.operators import markers as MK
 from tesserae.operators import matrix as MX
 from tesserae.operators import neighbors as NB
 from tesserae.operators import normalize as NM
 from tesserae.operators import qc as QC
-from tesserae.plans.preprocessing import gem_matrix
+from tesserae.operators import spectral as SP
+from tesserae.plans.preprocessing import clean_panel_genes, gem_matrix
+from tesserae.session import cut_lineage, scratch_path
+from tesserae.sources import datasets as DS
 
 
 def _bins(matrix: DataFrame) -> DataFrame:
@@ -156,3 +163,133 @@ def knn_graph_of(matrix: DataFrame, k: int = 30, n_dims: int = 15) -> DataFrame:
     expr = NM.log_transform(NM.normalize_total(matrix))
     scores, _ = hvg_pca(expr, bins)
     return NB.knn(embedding_vectors(scores, n_dims), k)
+
+
+def embed_and_cluster(matrix: DataFrame, n_pcs: int = 30, pca_dims: int = 15, k: int = 30,
+                      n_diffusion: int = 15, diffusion_dims: int = 10, clustering: str = "leiden") -> dict:
+    """The embedding chain of one prepared count matrix, every step a table keyed by sample.
+
+    log-normalise -> variable genes -> scale -> PCA -> kNN on ``pca_dims`` components ->
+    connectivities -> diffusion map -> kNN on ``diffusion_dims`` diffusion components ->
+    connectivities -> communities.  Returns the intermediate tables by name.
+    """
+    bins = _bins(matrix)
+    expr = NM.log_transform(NM.normalize_total(matrix))
+    hvg = NM.highly_variable(expr, bins)
+    scaled = NM.scale(expr, bins)
+    scores, variance = DC.pca(scaled, bins, hvg.filter(F.col("highly_variable")).select("sample", "gene"), n_pcs)
+    scores = cut_lineage(scores)
+    knn_pca = cut_lineage(NB.knn(embedding_vectors(scores, pca_dims), k))
+    conn_pca = cut_lineage(NB.connectivities(knn_pca))
+    dmap = cut_lineage(SP.diffusion_components(conn_pca, bins, n_diffusion))
+    knn_final = cut_lineage(NB.knn(embedding_vectors(dmap, diffusion_dims, value="value"), k))
+    conn_final = cut_lineage(NB.connectivities(knn_final))
+    method = CM.leiden if clustering == "leiden" else CM.louvain
+    clusters = cut_lineage(method(conn_final, bins))
+    return {
+        "bins": bins, "log_expression": expr, "variable_genes": hvg, "scaled": scaled, "pca": scores,
+        "pca_variance": variance, "knn_pca": knn_pca, "connectivities_pca": conn_pca, "diffusion_map": dmap,
+        "knn": knn_final, "connectivities": conn_final, "clusters": clusters,
+    }
+
+
+def diffusion_map(spark: SparkSession, data_dir: str, n_comps: int = 15) -> DataFrame:
+    """Leading diffusion components of the PCA neighbour graph of each chip."""
+    m = gem_matrix(spark, data_dir)
+    conn = NB.connectivities(knn_graph(spark, data_dir))
+    return SP.diffusion_components(conn, _bins(m), n_comps)
+
+
+def final_connectivities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connectivities of the kNN graph (k = 30) on the first 10 diffusion components."""
+    dmap = cut_lineage(diffusion_map(spark, data_dir))
+    knn_final = cut_lineage(NB.knn(embedding_vectors(dmap, 10, value="value"), 30))
+    return cut_lineage(NB.connectivities(knn_final))
+
+
+def leiden_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected modularity communities of each chip's bins on the final neighbour graph."""
+    return CM.leiden(final_connectivities(spark, data_dir), _bins(gem_matrix(spark, data_dir)))
+
+
+def louvain_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modularity communities of each chip's bins on the final neighbour graph."""
+    return CM.louvain(final_connectivities(spark, data_dir), _bins(gem_matrix(spark, data_dir)))
+
+
+def filtered_matrix(spark: SparkSession, data_dir: str, min_genes: int = 50, max_genes: int = 1000,
+                    min_bins: int = 3, max_total: float = 60000) -> DataFrame:
+    """Count-matrix rows of the bins and genes that pass the analysis filters."""
+    kept, _, _ = QC.filter_matrix(gem_matrix(spark, data_dir), min_genes, max_genes, min_bins, max_total)
+    return kept
+
+
+def spatial_domain_clusters(spark: SparkSession, data_dir: str, min_genes: int = 50, max_genes: int = 1000,
+                            min_bins: int = 3, max_total: float = 60000) -> DataFrame:
+    """Tissue domains of each chip: filters, embedding chain and connected communities."""
+    kept = cut_lineage(filtered_matrix(spark, data_dir, min_genes, max_genes, min_bins, max_total))
+    return embed_and_cluster(kept)["clusters"]
+
+
+def _pca_init(scores: DataFrame) -> DataFrame:
+    """First two principal components as layout start coordinates."""
+    return scores.filter(F.col("component") < 2).groupBy("sample", "bin").agg(
+        F.max(F.when(F.col("component") == 0, F.col("score"))).alias("x"),
+        F.coalesce(F.max(F.when(F.col("component") == 1, F.col("score"))), F.lit(0.0)).alias("y"),
+    )
+
+
+def umap_layout(spark: SparkSession, data_dir: str, epochs: int = 30) -> DataFrame:
+    """UMAP coordinates of each chip's bins on the final neighbour graph, started from PCA."""
+    scores, _ = _pca(spark, data_dir)
+    conn = final_connectivities(spark, data_dir)
+    return LY.umap(conn, _pca_init(cut_lineage(scores)), epochs=epochs)
+
+
+def force_layout(spark: SparkSession, data_dir: str, epochs: int = 30) -> DataFrame:
+    """Force-directed coordinates of each chip's bins on the final neighbour graph, started from PCA."""
+    scores, _ = _pca(spark, data_dir)
+    conn = final_connectivities(spark, data_dir)
+    return LY.force_atlas(conn, _pca_init(cut_lineage(scores)), epochs=epochs)
+
+
+def multi_sample_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All chips merged on the cleaned gene list and clustered jointly; composition by chip.
+
+    The merged bins (``<sample>_<bin>``) form one data set, so the embedding chain
+    and communities span chips; each cluster's share of bins per chip is reported.
+    """
+    merged = MX.merge_samples(gem_matrix(spark, data_dir), clean_panel_genes(spark, data_dir))
+    joint = merged.select(F.lit("atlas").alias("sample"), "bin", F.col("sample").alias("chip"), "gene",
+                          "total", "spliced", "unspliced")
+    chips = joint.select("bin", "chip").distinct()
+    result = embed_and_cluster(cut_lineage(joint.drop("chip")))
+    labels = result["clusters"].join(chips, "bin").select(F.col("chip").alias("sample"), "bin", "cluster")
+    return CL.cluster_composition(labels)
+
+
+def analysis_recipe(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The analysis stage end to end, saved as one data set; returns the annotated bin table.
+
+    Filters, log-normalisation, variable genes, PCA, neighbour graphs, diffusion map,
+    connected communities, marker genes and the cluster graph, written with
+    ``save_dataset`` under the shared checkpoint folder (or ``path``).
+    """
+    kept = cut_lineage(filtered_matrix(spark, data_dir))
+    chain = embed_and_cluster(kept)
+    labels = chain["clusters"]
+    markers = cut_lineage(MK.top_markers(MK.rank_genes(chain["log_expression"], labels), 25))
+    cgraph = CL.cluster_graph(chain["knn"], labels)
+    bins = MX.bin_table(kept)
+    comps = chain["diffusion_map"].filter(F.col("component").isin(1, 2)).groupBy("sample", "bin").agg(
+        F.max(F.when(F.col("component") == 1, F.col("value"))).alias("dc1"),
+        F.max(F.when(F.col("component") == 2, F.col("value"))).alias("dc2"))
+    table = bins.join(labels, ["sample", "bin"], "left").join(comps, ["sample", "bin"], "left").select(
+        "sample", "bin", "cx", "cy", "n_counts", "n_genes", "cluster", "dc1", "dc2")
+    DS.save_dataset({
+        "bins": table, "matrix": kept, "variable_genes": chain["variable_genes"], "pca": chain["pca"],
+        "pca_variance": chain["pca_variance"], "diffusion_map": chain["diffusion_map"],
+        "neighbors": chain["knn"], "connectivities": chain["connectivities"], "markers": markers,
+        "cluster_graph": cgraph,
+    }, path or scratch_path(spark, "analysis"))
+    return table

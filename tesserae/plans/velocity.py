@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesserae.operators import clusters as CL
+from tesserae.operators import dynamics as DY
 from tesserae.operators import matrix as MX
 from tesserae.operators import normalize as NM
+from tesserae.operators import spectral as SP
 from tesserae.operators import velocity as VL
 from tesserae.plans import analysis as AN
 from tesserae.plans.preprocessing import gem_matrix
-from tesserae.session import cut_lineage
+from tesserae.session import cut_lineage, scratch_path
+from tesserae.sources import datasets as DS
 
 
 def filter_shared_counts(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
@@ -145,3 +148,81 @@ def directed_cluster_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net velocity flow between clusters with a confidence per directed pair."""
     bins, vgraph = velocity_graph_of(spark, data_dir)
     return CL.directed_cluster_graph(vgraph, CL.spatial_block_labels(bins))
+
+
+def kinetics(spark: SparkSession, data_dir: str):
+    """Fitted kinetic parameters and per-bin times of the velocity genes (both materialised)."""
+    _, bins, _, mom, fit = velocity_state(spark, data_dir)
+    genes = fit.filter(F.col("velocity_gene")).select("sample", "gene")
+    params, times = DY.fit_dynamics(mom, bins, genes)
+    return cut_lineage(params), cut_lineage(times)
+
+
+def dynamics_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gene rates, switch time and likelihood of the kinetic model, with every bin's fitted time."""
+    params, times = kinetics(spark, data_dir)
+    return times.join(params, ["sample", "gene"]).select(
+        "sample", "gene", "bin", "fit_t", "alpha", "beta", "gamma", "t_switch", "scaling", "fit_likelihood")
+
+
+def dynamical_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Velocity ``beta u(t) - gamma s(t)`` per bin and gene from the fitted kinetic model."""
+    params, times = kinetics(spark, data_dir)
+    return DY.dynamical_velocity(params, times)
+
+
+def root_bins(scores: DataFrame) -> DataFrame:
+    """The bin with the highest root score of each sample (ties by bin text)."""
+    return scores.groupBy("sample").agg(
+        F.max_by("bin", F.struct("root_score", F.col("bin"))).alias("bin"))
+
+
+def latent_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One shared time per bin from gene-wise fitted times, measured from the root bin."""
+    params, times = kinetics(spark, data_dir)
+    _, _, graph, _, _ = velocity_state(spark, data_dir)
+    bins, vgraph = velocity_graph_of(spark, data_dir)
+    scores = cut_lineage(VL.stationary_scores(cut_lineage(VL.transition_matrix(vgraph)), bins))
+    return DY.latent_time(params, times, root_bins(scores), graph)
+
+
+def velocity_pseudotime(spark: SparkSession, data_dir: str, n_comps: int = 10) -> DataFrame:
+    """Diffusion distance from the root bin along the symmetrised velocity graph, scaled to [0, 1]."""
+    bins, vgraph = velocity_graph_of(spark, data_dir)
+    trans = cut_lineage(VL.transition_matrix(vgraph))
+    scores = cut_lineage(VL.stationary_scores(trans, bins))
+    rev = trans.select("sample", F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("probability").alias("q"))
+    sym = trans.join(rev, ["sample", "src", "dst"], "full_outer").select(
+        "sample", "src", "dst",
+        ((F.coalesce("probability", F.lit(0.0)) + F.coalesce("q", F.lit(0.0))) / 2.0).alias("weight"))
+    comps = cut_lineage(SP.diffusion_components(sym, bins.select("sample", "bin"), n_comps))
+    return VL.diffusion_pseudotime(comps, root_bins(scores))
+
+
+def velocity_recipe(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The velocity stage end to end; returns one row per bin and saves the tables as a data set.
+
+    Layers are prepared and smoothed over the neighbour graph, the steady-state and
+    kinetic models are fitted, velocities give the velocity graph and transitions,
+    which give spatial arrows, root and end scores and the latent time.
+    """
+    matrix, bins, graph, mom, fit = velocity_state(spark, data_dir)
+    params, times = kinetics(spark, data_dir)
+    velocities = DY.dynamical_velocity(params, times)
+    _, vgraph = velocity_graph_of(spark, data_dir)
+    trans = cut_lineage(VL.transition_matrix(vgraph))
+    arrows = cut_lineage(VL.project_velocity(trans, _spatial(bins)))
+    scores = cut_lineage(VL.stationary_scores(trans, bins))
+    latent = DY.latent_time(params, times, root_bins(scores), graph)
+    table = (
+        bins.select("sample", "bin", "cx", "cy")
+        .join(arrows, ["sample", "bin"], "left")
+        .join(scores, ["sample", "bin"], "left")
+        .join(latent, ["sample", "bin"], "left")
+        .select("sample", "bin", "cx", "cy", "dx", "dy", "root_score", "end_score", "latent_time")
+    )
+    DS.save_dataset({
+        "bins": table, "moments": mom, "steady_state": fit, "kinetics": params, "velocity": velocities,
+        "velocity_graph": vgraph, "transitions": trans,
+    }, path or scratch_path(spark, "velocity"))
+    return table
