@@ -109,7 +109,9 @@ def _block_topk(k: int, metric: str):
             d = np.sqrt((diff * diff).sum(axis=2))
         kk = min(k, d.shape[1])
         cut = np.partition(d, kk - 1, axis=1)[:, kk - 1:kk]
-        qi, ci = np.nonzero(d <= cut)
+        # Keep candidates tied with the cut up to rounding, so equal distances can
+        # still be ordered by neighbour name in the final ranking.
+        qi, ci = np.nonzero(d <= cut + 1e-9 * (1.0 + np.abs(cut)))
         return pd.DataFrame({
             "sample": left["sample"].to_numpy()[qi],
             "bin": left["bin"].to_numpy()[qi],
@@ -176,7 +178,7 @@ def knn(vectors: DataFrame, k: int = 30, metric: str = "euclidean", exact: bool
     )
     nb = prepared.groupBy("sample").agg(F.count(F.lit(1)).alias("n_bins"))
     order = Window.partitionBy("sample", "bin").orderBy(
-        F.col("distance"), (F.col("neighbor") != F.col("bin")), F.col("neighbor"))
+        F.round("distance", 9), (F.col("neighbor") != F.col("bin")), F.col("neighbor"))
     ranked = (
         cand.dropDuplicates(["sample", "bin", "neighbor"])
         .withColumn("rank", F.row_number().over(order))
