@@ -222,9 +222,9 @@ def connectivities(graph: DataFrame) -> DataFrame:
         .join(k, ["sample", "bin"])
         .withColumn("rho", F.coalesce(F.col("rho"), F.lit(0.0)))
     )
-    per_bin = per_bin.withColumn(
+    per_bin = cut_lineage(per_bin.withColumn(
         "sigma", _solve_sigma(F.col("ds"), F.col("rho"), F.log2(F.col("k").cast("double")))
-    ).select("sample", "bin", "rho", "sigma")
+    ).select("sample", "bin", "rho", "sigma"))
     directed = (
         graph.filter(F.col("neighbor") != F.col("bin"))
         .join(per_bin, ["sample", "bin"])

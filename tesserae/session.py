@@ -56,10 +56,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and return it with a short plan.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used between rounds of iterative operators so plans stay small and a lost
-    executor recomputes from the last round, not from the scan.
+    Used between rounds of iterative operators: the returned frame's plan is a plain
+    scan, so plans (and the optimizer's work on them) stay small however many rounds
+    run, and a lost executor recomputes from the last written round, not from the
+    original inputs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "round")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
