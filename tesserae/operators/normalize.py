@@ -15,10 +15,18 @@ from tesserae.operators.joins import bounded_broadcast
 from tesserae.operators.qc import bins_per_sample
 
 
-def normalize_total(matrix: DataFrame, target: float = 1e6, value: str = "total") -> DataFrame:
-    """``value = v * target / (bin total of v)``: ``sample, bin, gene, value``."""
+def normalize_total(matrix: DataFrame, target: float | None = 1e6, value: str = "total") -> DataFrame:
+    """``value = v * target / (bin total of v)``: ``sample, bin, gene, value``.
+
+    With ``target=None`` each sample's bins are scaled to the median bin total of that sample.
+    """
     bin_total = F.sum(value).over(Window.partitionBy("sample", "bin"))
-    return matrix.select("sample", "bin", "gene", (F.col(value) * F.lit(target) / bin_total).alias("value"))
+    if target is not None:
+        return matrix.select("sample", "bin", "gene", (F.col(value) * F.lit(target) / bin_total).alias("value"))
+    totals = matrix.groupBy("sample", "bin").agg(F.sum(value).alias("t"))
+    medians = bounded_broadcast(totals.groupBy("sample").agg(F.median("t").alias("target")))
+    return matrix.join(medians, "sample").select(
+        "sample", "bin", "gene", (F.col(value) * F.col("target") / bin_total).alias("value"))
 
 
 def log_transform(expr: DataFrame, col: str = "value") -> DataFrame:

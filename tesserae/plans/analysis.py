@@ -246,11 +246,22 @@ def umap_layout(spark: SparkSession, data_dir: str, epochs: int = 30) -> DataFra
     return LY.umap(conn, _pca_init(cut_lineage(scores)), epochs=epochs)
 
 
-def force_layout(spark: SparkSession, data_dir: str, epochs: int = 30) -> DataFrame:
-    """Force-directed coordinates of each chip's bins on the final neighbour graph, started from PCA."""
-    scores, _ = _pca(spark, data_dir)
+def force_layout(spark: SparkSession, data_dir: str, epochs: int = 30, seed_from_clusters: bool = False) -> DataFrame:
+    """Force-directed coordinates of each chip's bins on the final neighbour graph.
+
+    Started from PCA, or with ``seed_from_clusters`` from a layout of the abstracted
+    graph of the connected communities.
+    """
     conn = final_connectivities(spark, data_dir)
-    return LY.force_atlas(conn, _pca_init(cut_lineage(scores)), epochs=epochs)
+    if seed_from_clusters:
+        bins = _bins(gem_matrix(spark, data_dir))
+        labels = cut_lineage(CM.leiden(conn, bins))
+        edges = conn.select("sample", F.col("src").alias("bin"), F.col("dst").alias("neighbor"))
+        init = LY.cluster_graph_init(CL.cluster_graph(edges, labels), labels)
+    else:
+        scores, _ = _pca(spark, data_dir)
+        init = _pca_init(cut_lineage(scores))
+    return LY.force_atlas(conn, init, epochs=epochs)
 
 
 def multi_sample_atlas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,20 +43,20 @@ def velocity_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_layers(gem_matrix(spark, data_dir))
 
 
-def velocity_state(spark: SparkSession, data_dir: str):
+def velocity_state(spark: SparkSession, data_dir: str, with_fit: bool = True):
     """Shared inputs of the velocity jobs: matrix, bins with positions, neighbour graph,
-    moments and the steady-state fit (moments and fit are materialised once)."""
+    moments and the steady-state fit (each materialised once; the fit only when asked)."""
     matrix = cut_lineage(gem_matrix(spark, data_dir))
     bins = MX.bin_table(matrix)
     graph = cut_lineage(AN.knn_graph_of(matrix))
     mom = cut_lineage(VL.moments(prepared_layers(matrix), graph))
-    fit = cut_lineage(VL.steady_state(mom, bins))
+    fit = cut_lineage(VL.steady_state(mom, bins)) if with_fit else None
     return matrix, bins, graph, mom, fit
 
 
 def velocity_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layers averaged over each bin's 30 nearest neighbours (itself included)."""
-    _, _, _, mom, _ = velocity_state(spark, data_dir)
+    _, _, _, mom, _ = velocity_state(spark, data_dir, with_fit=False)
     return mom
 
 
@@ -179,9 +179,11 @@ def root_bins(scores: DataFrame) -> DataFrame:
 
 def latent_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shared time per bin from gene-wise fitted times, measured from the root bin."""
-    params, times = kinetics(spark, data_dir)
-    _, _, graph, _, _ = velocity_state(spark, data_dir)
-    bins, vgraph = velocity_graph_of(spark, data_dir)
+    matrix, bins, graph, mom, fit = velocity_state(spark, data_dir)
+    genes = fit.filter(F.col("velocity_gene")).select("sample", "gene")
+    params, times = DY.fit_dynamics(mom, bins, genes)
+    params, times = cut_lineage(params), cut_lineage(times)
+    vgraph = cut_lineage(VL.velocity_graph(mom, fit, graph, bins))
     scores = cut_lineage(VL.stationary_scores(cut_lineage(VL.transition_matrix(vgraph)), bins))
     return DY.latent_time(params, times, root_bins(scores), graph)
 
@@ -207,9 +209,11 @@ def velocity_recipe(spark: SparkSession, data_dir: str, path: str | None = None)
     which give spatial arrows, root and end scores and the latent time.
     """
     matrix, bins, graph, mom, fit = velocity_state(spark, data_dir)
-    params, times = kinetics(spark, data_dir)
+    genes = fit.filter(F.col("velocity_gene")).select("sample", "gene")
+    params, times = DY.fit_dynamics(mom, bins, genes)
+    params, times = cut_lineage(params), cut_lineage(times)
     velocities = DY.dynamical_velocity(params, times)
-    _, vgraph = velocity_graph_of(spark, data_dir)
+    vgraph = cut_lineage(VL.velocity_graph(mom, fit, graph, bins))
     trans = cut_lineage(VL.transition_matrix(vgraph))
     arrows = cut_lineage(VL.project_velocity(trans, _spatial(bins)))
     scores = cut_lineage(VL.stationary_scores(trans, bins))

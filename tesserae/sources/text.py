@@ -9,16 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-GEM_SCHEMA = T.StructType([
-    T.StructField("gene", T.StringType()),
-    T.StructField("x", T.LongType()),
-    T.StructField("y", T.LongType()),
-    T.StructField("MIDcounts", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
-
 
 def read_sam(spark: SparkSession, path: str, sample: str | None = None) -> DataFrame:
     """SAM text to the ``alignments`` schema: header lines (``@``) are skipped; optional
