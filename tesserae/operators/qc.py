@@ -164,3 +164,23 @@ def filter_matrix(matrix: DataFrame, min_genes: int | None = 50, max_genes: int
         metrics = metrics.filter(F.col("total_counts") < max_total)
     kept = rows.join(metrics.select("sample", "bin"), ["sample", "bin"], "left_semi")
     return kept, metrics, genes
+
+
+def joint_histogram(qc: DataFrame, x: str = "total_counts", y: str = "n_genes_by_counts",
+                    n_buckets: int = 20) -> DataFrame:
+    """Per sample, bins counted in an ``n_buckets`` x ``n_buckets`` grid of two QC metrics
+    (equal-width buckets from each metric's minimum to maximum, the last closed on the right):
+    ``sample, bx, by, n_bins``, the data behind a counts-versus-genes density plot."""
+    ext = bounded_broadcast(qc.groupBy("sample").agg(
+        F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1")))
+
+    def bucket(c, lo, hi):
+        span = F.col(hi) - F.col(lo)
+        return F.when(span == 0, F.lit(0)).otherwise(
+            F.least(F.floor(F.lit(n_buckets) * (F.col(c) - F.col(lo)) / span), F.lit(n_buckets - 1))).cast("int")
+
+    return (
+        qc.join(ext, "sample")
+        .groupBy("sample", bucket(x, "x0", "x1").alias("bx"), bucket(y, "y0", "y1").alias("by"))
+        .agg(F.count(F.lit(1)).alias("n_bins"))
+    )
