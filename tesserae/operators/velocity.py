@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tesserae.operators.joins import bounded_broadcast
 from tesserae.operators.qc import bins_per_sample
 from tesserae.operators.ranking import index_within_groups
-from tesserae.session import cut_lineage
+from tesserae.session import cut_lineage, release
 
 LAYERS = ("spliced", "unspliced")
 
@@ -340,6 +340,7 @@ def stationary_scores(trans: DataFrame, bins: DataFrame, tol: float = 1e-10, max
             .agg(F.max(F.abs(F.coalesce("v", F.lit(0.0)) - F.coalesce("v0", F.lit(0.0)))).alias("d"))
             .first()["d"]
         )
+        release(vec)
         vec = cur
         if delta is None or delta < tol:
             break

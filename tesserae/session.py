@@ -55,6 +55,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+_WRITTEN: set[str] = set()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -65,4 +68,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, "round")
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    _WRITTEN.add(path)
+    out = df.sparkSession.read.parquet(path)
+    out._round_path = path
+    return out
+
+
+def release(df: DataFrame) -> None:
+    """Delete the table behind ``df`` if :func:`cut_lineage` wrote it in this process.
+
+    Iterative operators call this on a round's table once the next round has been
+    written, so disk use stays at a few rounds.  Frames read from anywhere else are
+    never touched.
+    """
+    path = getattr(df, "_round_path", None)
+    if path is None or path not in _WRITTEN:
+        return
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(conf).delete(hpath, True)
+    _WRITTEN.discard(path)
