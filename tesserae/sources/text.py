@@ -102,8 +102,9 @@ def write_gem(gem: DataFrame, path: str) -> None:
     (
         gem.select("sample", "gene", "x", "y", F.col("midcounts").alias("MIDcounts"), "status",
                    F.concat_ws("_", F.col("x").cast("string"), F.col("y").cast("string")).alias("_xy"))
-        .repartition("sample")
-        .sortWithinPartitions("sample", "gene", "_xy", "status")
+        # A global sort: range partitions are written in order, so each sample's part
+        # files read in name order are sorted, and no sample needs a single task.
+        .orderBy("sample", "gene", "_xy", "status")
         .drop("_xy")
         .write.mode("overwrite").partitionBy("sample").option("sep", "\t").csv(path, header=True)
     )
