@@ -295,12 +295,14 @@ def velocity_field(arrows: DataFrame, positions: DataFrame, n_grid: int = 50, mi
 
 
 def stationary_scores(trans: DataFrame, bins: DataFrame, tol: float = 1e-10, max_iter: int = 2000,
-                      check_every: int = 10) -> DataFrame:
+                      check_every: int = 10, lazy: bool = False) -> DataFrame:
     """Root and end scores from stationary states of the backward and forward chains.
 
     ``T`` holds the transition probabilities (rows without transitions get a self
     loop).  ``end`` iterates ``p <- p T`` from the uniform vector until the largest
     change is below ``tol``; ``root`` does the same on the row-normalised transpose.
+    With ``lazy`` the iteration runs on ``(I + T) / 2``, which has the same limit and
+    also converges for periodic chains, at up to half the speed.
     Both chains of all samples advance in the same jobs; lineage is cut every
     ``check_every`` steps.  Scores are divided by their maximum.
     """
@@ -323,10 +325,17 @@ def stationary_scores(trans: DataFrame, bins: DataFrame, tol: float = 1e-10, max
         start.withColumn("chain", F.lit("end")).unionByName(start.withColumn("chain", F.lit("root")))
     )
     steps = edges.select("sample", "chain", F.col("src").alias("bin"), "dst", "p")
+    if lazy:
+        # Lazy chain: half a step stays put.  It has the same limit as the chain itself
+        # whenever that limit exists, and also converges when the chain is periodic.
+        stays = vec.select("sample", "chain", "bin", F.col("bin").alias("dst"), F.lit(0.5).alias("p"))
+        steps = steps.withColumn("p", F.col("p") * 0.5).unionByName(stays)
+    steps = cut_lineage(steps)
     it = 0
+    block = check_every
     while it < max_iter:
         cur = vec
-        for _ in range(check_every):
+        for _ in range(block):
             cur = (
                 cur.join(steps, ["sample", "chain", "bin"])
                 .groupBy("sample", "chain", "dst")

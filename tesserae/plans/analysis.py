@@ -81,9 +81,15 @@ def log_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return NM.log_transform(NM.normalize_total(gem_matrix(spark, data_dir)))
 
 
+def log_expression(matrix: DataFrame):
+    """Log-normalised expression, written once because every later step reads it several
+    times (gene moments, scaling, PCA entries), and the bins it covers."""
+    expr = cut_lineage(NM.log_transform(NM.normalize_total(matrix)))
+    return expr, expr.select("sample", "bin").distinct()
+
+
 def _log_expr(spark: SparkSession, data_dir: str):
-    m = gem_matrix(spark, data_dir)
-    return NM.log_transform(NM.normalize_total(m)), _bins(m)
+    return log_expression(gem_matrix(spark, data_dir))
 
 
 def highly_variable_genes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +165,7 @@ def neighbor_connectivities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_graph_of(matrix: DataFrame, k: int = 30, n_dims: int = 15) -> DataFrame:
     """The exact PCA neighbour graph of a count matrix (log-normalised, variable genes, scaled)."""
-    bins = _bins(matrix)
-    expr = NM.log_transform(NM.normalize_total(matrix))
+    expr, bins = log_expression(matrix)
     scores, _ = hvg_pca(expr, bins)
     return NB.knn(embedding_vectors(scores, n_dims), k)
 
@@ -173,8 +178,7 @@ def embed_and_cluster(matrix: DataFrame, n_pcs: int = 30, pca_dims: int = 15, k:
     connectivities -> diffusion map -> kNN on ``diffusion_dims`` diffusion components ->
     connectivities -> communities.  Returns the intermediate tables by name.
     """
-    bins = _bins(matrix)
-    expr = NM.log_transform(NM.normalize_total(matrix))
+    expr, bins = log_expression(matrix)
     hvg = NM.highly_variable(expr, bins)
     scaled = NM.scale(expr, bins)
     scores, variance = DC.pca(scaled, bins, hvg.filter(F.col("highly_variable")).select("sample", "gene"), n_pcs)

@@ -32,8 +32,7 @@ def normalize_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_layers(matrix: DataFrame) -> DataFrame:
-    bins = matrix.select("sample", "bin").distinct()
-    expr = NM.log_transform(NM.normalize_total(matrix))
+    expr, bins = AN.log_expression(matrix)
     hvg = NM.highly_variable(expr, bins).filter(F.col("highly_variable")).select("sample", "gene")
     return VL.preprocess(matrix, hvg)
 
