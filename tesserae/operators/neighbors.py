@@ -94,6 +94,42 @@ def _box_bounds(metric: str):
     return low, high
 
 
+def _candidate_pairs(boxes: DataFrame, k: int, metric: str) -> DataFrame:
+    """Tile pairs ``(t, u)`` that can hold neighbours, found without pairing every tile.
+
+    A tile with at least ``k`` bins holds ``k`` neighbours of each of its bins within
+    its own box diagonal ``R_t``, so only tiles whose box comes within ``R_t`` of it
+    in every dimension matter; in particular in the first dimension.  Boxes are cut
+    into cells of the first dimension (width about the median widened box) and joined
+    on shared cells.  Tiles with fewer than ``k`` bins are paired with every tile of
+    their sample.  The pairs found include every pair whose box bounds could matter.
+    """
+    ext = F.transform(F.arrays_zip("lo", "hi"), lambda z: z["hi"] - z["lo"])
+    if metric == "manhattan":
+        diag = F.aggregate(ext, F.lit(0.0), lambda a, v: a + v)
+    else:
+        diag = F.sqrt(F.aggregate(ext, F.lit(0.0), lambda a, v: a + v * v))
+    b = boxes.select(
+        "sample", "tile", "n", F.col("lo")[0].alias("lo0"), F.col("hi")[0].alias("hi0"),
+        F.when(F.col("n") >= k, diag).alias("r"),
+    )
+    span = b.groupBy("sample").agg(
+        F.percentile_approx(F.col("hi0") - F.col("lo0") + 2 * F.col("r"), 0.5).alias("w"),
+        F.min("lo0").alias("s_lo"), F.max("hi0").alias("s_hi"),
+    ).withColumn("w", F.when(F.col("w") > 0, F.col("w")).otherwise(
+        F.greatest(F.col("s_hi") - F.col("s_lo"), F.lit(1.0))))
+    b = b.join(F.broadcast(span), "sample")
+
+    def cells(lo, hi):
+        return F.explode(F.sequence(F.floor(lo / F.col("w")).cast("bigint"), F.floor(hi / F.col("w")).cast("bigint")))
+
+    q_lo = F.coalesce(F.col("lo0") - F.col("r"), F.col("s_lo"))
+    q_hi = F.coalesce(F.col("hi0") + F.col("r"), F.col("s_hi"))
+    q = b.select("sample", F.col("tile").alias("t"), cells(q_lo, q_hi).alias("cell"))
+    u = b.select("sample", F.col("tile").alias("u"), cells(F.col("lo0"), F.col("hi0")).alias("cell"))
+    return q.join(u, ["sample", "cell"]).select("sample", "t", "u").distinct()
+
+
 def _block_topk(k: int, metric: str):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -147,7 +183,11 @@ def knn(vectors: DataFrame, k: int = 30, metric: str = "euclidean", exact: bool
     u = boxes.select("sample", F.col("tile").alias("u"), F.col("lo").alias("u_lo"), F.col("hi").alias("u_hi"),
                      F.col("n").alias("n_u"))
     low, high = _box_bounds(metric if metric != "correlation" else "euclidean")
-    pairs = t.join(u, "sample").select("sample", "t", "u", "n_u", low.alias("low"), high.alias("high"))
+    near = _candidate_pairs(boxes, k, metric)
+    pairs = (
+        near.join(t, ["sample", "t"]).join(u, ["sample", "u"])
+        .select("sample", "t", "u", "n_u", low.alias("low"), high.alias("high"))
+    )
     if exact:
         if metric == "correlation":
             pairs = pairs.withColumn("low", F.col("low") * F.col("low") / 2).withColumn(
