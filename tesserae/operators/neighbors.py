@@ -2,8 +2,8 @@
 
 k nearest neighbours, per sample, without comparing every pair of bins:
 
-1. bins are grouped into compact *tiles*: MLlib KMeans cells, split into pieces of
-   at most ``tile_size`` bins so no task ever holds an unbounded group;
+1. bins are grouped into compact *tiles* of at most ``tile_size`` bins by k-d
+   splits at approximate medians, so no task ever holds an unbounded group;
 2. every tile gets its bounding box in all dimensions.  For tiles ``t`` and ``u``
    the box gap gives a lower bound and the far corners an upper bound on the
    distance of any pair of their bins;
@@ -21,18 +21,14 @@ vectors (a monotone transform), and reported as ``1 - Pearson r``.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tesserae.operators.joins import bounded_broadcast
-from tesserae.session import cut_lineage
+from tesserae.session import cut_lineage, release
 
 METRICS = ("euclidean", "manhattan", "correlation")
 
@@ -58,24 +54,36 @@ def _prepare(vectors: DataFrame, metric: str) -> DataFrame:
     return vectors.withColumn("vec", unit)
 
 
-def _tiles(vectors: DataFrame, tile_size: int, seed: int) -> DataFrame:
-    """Add ``tile``: a KMeans cell of the sample's bins, split into pieces of at most ``tile_size``."""
-    total = vectors.count()
-    n_cells = max(1, math.ceil(total / tile_size))
-    if n_cells >= 2:
-        model = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="features", predictionCol="cell").fit(
-            vectors.select(array_to_vector("vec").alias("features"))
+def _tiles(vectors: DataFrame, tile_size: int, seed: int, max_rounds: int = 64) -> DataFrame:
+    """Add ``tile``: a k-d split of each sample's bins into compact tiles of at most ``tile_size``.
+
+    Every round splits each tile that is still too large at the approximate median of
+    one coordinate (dimensions taken in turn); values equal to the median go to either
+    side by a hash of the bin, so every split makes progress.  A round is one aggregate
+    per tile and one pass over the bins; the number of rounds grows with the logarithm
+    of the largest sample.
+    """
+    tiled = cut_lineage(vectors.withColumn("tile", F.lit("t")))
+    for depth in range(max_rounds):
+        coord = F.col("vec")[F.pmod(F.lit(depth), F.size("vec"))]
+        stats = tiled.groupBy("sample", "tile").agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx(coord, 0.5, 1000).alias("m"))
+        big = bounded_broadcast(stats.filter(F.col("n") > tile_size).select("sample", "tile", "m"))
+        if big.limit(1).count() == 0:
+            break
+        side = (
+            F.when(coord < F.col("m"), F.lit("0"))
+            .when(coord > F.col("m"), F.lit("1"))
+            .otherwise(F.pmod(F.xxhash64("bin", F.lit(seed), F.lit(depth)), F.lit(2)).cast("string"))
         )
-        cells = model.transform(vectors.withColumn("features", array_to_vector("vec"))).drop("features")
-    else:
-        cells = vectors.withColumn("cell", F.lit(0))
-    sizes = cells.groupBy("sample", "cell").agg(F.count(F.lit(1)).alias("n"))
-    pieces = F.pmod(F.xxhash64("bin"), F.ceil(F.col("n") / F.lit(tile_size)))
-    return (
-        cells.join(bounded_broadcast(sizes), ["sample", "cell"])
-        .withColumn("tile", F.concat_ws(":", F.col("cell").cast("string"), pieces.cast("string")))
-        .drop("n", "cell")
-    )
+        nxt = cut_lineage(
+            tiled.join(big, ["sample", "tile"], "left")
+            .withColumn("tile", F.when(F.col("m").isNull(), F.col("tile")).otherwise(F.concat("tile", side)))
+            .drop("m")
+        )
+        release(tiled)
+        tiled = nxt
+    return tiled
 
 
 def _box_bounds(metric: str):
