@@ -132,7 +132,11 @@ def export_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """First three components per bin, in bin code order within each sample."""
     scores, _ = _pca(spark, data_dir)
     index = MX.build_index(gem_matrix(spark, data_dir)).filter(F.col("kind") == "bin")
-    return EX.first_components(scores, index)
+    return (
+        EX.first_components(scores, index)
+        .orderBy("sample", "code")
+        .select("sample", "bin", "pc1", "pc2", "pc3")
+    )
 
 
 def embedding_vectors(scores: DataFrame, n_dims: int, value: str = "score") -> DataFrame:
