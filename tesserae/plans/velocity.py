@@ -149,10 +149,23 @@ def directed_cluster_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.directed_cluster_graph(vgraph, CL.spatial_block_labels(bins))
 
 
+def genes_to_fit(fit: DataFrame, fallback: int = 50) -> DataFrame:
+    """Velocity genes of each sample; a sample without any uses its ``fallback`` genes with
+    the best steady-state fit, so every chip gets kinetics and a latent time."""
+    vel = fit.filter(F.col("velocity_gene")).select("sample", "gene")
+    has = vel.select("sample").distinct()
+    rank = F.row_number().over(Window.partitionBy("sample").orderBy(F.desc_nulls_last("r2"), F.asc("gene")))
+    best = (
+        fit.join(has, "sample", "left_anti")
+        .withColumn("rank", rank).filter(F.col("rank") <= fallback).select("sample", "gene")
+    )
+    return vel.unionByName(best)
+
+
 def kinetics(spark: SparkSession, data_dir: str):
-    """Fitted kinetic parameters and per-bin times of the velocity genes (both materialised)."""
+    """Fitted kinetic parameters and per-bin times of the genes to fit (both materialised)."""
     _, bins, _, mom, fit = velocity_state(spark, data_dir)
-    genes = fit.filter(F.col("velocity_gene")).select("sample", "gene")
+    genes = genes_to_fit(fit)
     params, times = DY.fit_dynamics(mom, bins, genes)
     return cut_lineage(params), cut_lineage(times)
 
@@ -179,7 +192,7 @@ def root_bins(scores: DataFrame) -> DataFrame:
 def latent_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shared time per bin from gene-wise fitted times, measured from the root bin."""
     matrix, bins, graph, mom, fit = velocity_state(spark, data_dir)
-    genes = fit.filter(F.col("velocity_gene")).select("sample", "gene")
+    genes = genes_to_fit(fit)
     params, times = DY.fit_dynamics(mom, bins, genes)
     params, times = cut_lineage(params), cut_lineage(times)
     vgraph = cut_lineage(VL.velocity_graph(mom, fit, graph, bins))
@@ -208,7 +221,7 @@ def velocity_recipe(spark: SparkSession, data_dir: str, path: str | None = None)
     which give spatial arrows, root and end scores and the latent time.
     """
     matrix, bins, graph, mom, fit = velocity_state(spark, data_dir)
-    genes = fit.filter(F.col("velocity_gene")).select("sample", "gene")
+    genes = genes_to_fit(fit)
     params, times = DY.fit_dynamics(mom, bins, genes)
     params, times = cut_lineage(params), cut_lineage(times)
     velocities = DY.dynamical_velocity(params, times)
