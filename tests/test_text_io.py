@@ -48,3 +48,13 @@ def test_read_sam_and_gtf(spark):
     ann = TX.read_gtf(spark, f"{d}/a.gtf").collect()
     assert ann[0]["chrom"] == "#!genome-build test" and ann[0]["start"] is None
     assert ann[1]["chrom"] == "1 " and ann[1]["end"] == 200 and ann[1]["attributes"] == 'gene_id "G1";'
+
+
+def test_gem_without_status_and_with_gene_id_header(spark):
+    d = tempfile.mkdtemp(prefix="gemhdr-")
+    with open(f"{d}/chipA.gem", "w") as fh:
+        fh.write("geneID\tx\ty\tMIDCounts\n")
+        fh.write("G1\t10\t20\t3\n")
+        fh.write("G2\t11\t21\t1\n")
+    rows = sorted(tuple(r) for r in TX.read_gem(spark, f"{d}/chipA.gem").collect())
+    assert rows == [("chipA", "G1", 10, 20, 3, "S"), ("chipA", "G2", 11, 21, 1, "S")]
