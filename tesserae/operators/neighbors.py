@@ -10,7 +10,8 @@ k nearest neighbours, per sample, without comparing every pair of bins:
 3. ``R_t`` = the smallest upper bound at which tiles around ``t`` hold ``k`` bins,
    so every bin of ``t`` has its ``k`` nearest neighbours within ``R_t``;
 4. exact mode compares ``t`` only with tiles whose lower bound is at most ``R_t``;
-   approximate mode compares with the ``probes`` tiles of smallest lower bound;
+   approximate mode compares with the tiles of smallest lower bound until they hold
+   ``candidates`` bins;
 5. each tile pair is one ``cogroup`` group scored as a NumPy distance block, which
    emits only its local top-k (ties at the cut kept), and a final ranking per bin
    keeps ``k``.
@@ -166,7 +167,7 @@ def _block_topk(k: int, metric: str):
 
 
 def knn(vectors: DataFrame, k: int = 30, metric: str = "euclidean", exact: bool = True,
-        tile_size: int = 256, probes: int = 4, seed: int = 7) -> DataFrame:
+        tile_size: int = 256, candidates: int = 1024, seed: int = 7) -> DataFrame:
     """k nearest bins of every bin per sample, itself first: ``sample, bin, rank, neighbor, distance``.
 
     ``vectors`` has ``sample, bin, vec array<double>``.  ``k`` is capped at the
@@ -211,7 +212,12 @@ def knn(vectors: DataFrame, k: int = 30, metric: str = "euclidean", exact: bool
         chosen = pairs.join(radius, ["sample", "t"]).filter(F.col("low") <= F.col("radius")).select("sample", "t", "u")
     else:
         w = Window.partitionBy("sample", "t").orderBy(F.col("t") != F.col("u"), "low", "u")
-        chosen = pairs.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= probes).select("sample", "t", "u")
+        before = F.sum("n_u").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        chosen = (
+            pairs.withColumn("before", F.coalesce(before, F.lit(0)))
+            .filter(F.col("before") < candidates)
+            .select("sample", "t", "u")
+        )
     chosen = cut_lineage(chosen)
 
     pts = tiled.select("sample", "tile", "bin", "vec")

@@ -42,3 +42,18 @@ def test_exact_knn(spark, metric):
         assert grp["neighbor"].tolist() == want[b]
     t = got[got["sample"] == "T"]
     assert t["neighbor"].tolist() == ["only"]
+
+
+def test_approximate_recall(spark):
+    rng = np.random.default_rng(9)
+    n = 3000
+    vecs = rng.normal(size=(n, 5))
+    names = [f"b{i:04d}" for i in range(n)]
+    df = spark.createDataFrame([("S", nm, v.tolist()) for nm, v in zip(names, vecs)],
+                               "sample string, bin string, vec array<double>")
+    got = NB.knn(df, k=10, exact=False, tile_size=64).toPandas()
+    d2 = ((vecs[:, None, :] - vecs[None, :, :]) ** 2).sum(-1)
+    want = {names[i]: {names[j] for j in np.argsort(d2[i], kind="stable")[:10]} for i in range(n)}
+    recall = np.mean([len(set(g["neighbor"]) & want[b]) / 10 for b, g in got.groupby("bin")])
+    assert got.groupby("bin").size().eq(10).all()
+    assert recall >= 0.9
