@@ -14,7 +14,6 @@ import re
 import tempfile
 from collections import Counter
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ _PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ſ]+| ?[0-9]
                     r"| ?[^\sA-Za-z0-9À-ÖØ-öø-ſ]+|\s+(?!\S)|\s+")
 #: Characters for which the plain pattern splits as the full one does.
 _SIMPLE = re.compile(r"[\t\n\r -~¡-©«-±´¶-¸»¿-ſ]*")
-_MEMO = 500_000
+_MEMO = 400_000
 _NONE = 1 << 60
 _TOGETHER = 16384
 
@@ -66,6 +65,9 @@ class Merges:
         #: Pairs of neighbouring tokens in ascending order, and the rank of each pair with the token it gives.
         self.pairs = np.array(sorted(rules))
         self.ranks = np.array([rules[p] for p in self.pairs.tolist()])
+        one, two = np.divmod(np.arange(1 << 16), 256)
+        #: The rule for every two bytes that follow each other.
+        self.byte_pairs = self._rules(self.first[one], self.first[two])
         names = sorted(self.special, key=len, reverse=True)
         self.split_special = re.compile("(" + "|".join(map(re.escape, names)) + ")").split if names else None
 
@@ -74,21 +76,23 @@ class Merges:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.ranks[at], _NONE)
 
-    def merge(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word: its pair with the lowest rank is merged until no rule applies.
+    def merge_flat(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in a row and their number per word.
 
-        All words advance together, one rank per word and step.  Equal pairs of a word are merged in
+        Of each word, the pair with the lowest rank is merged until no rule applies.  All words advance together, one rank per word and step.  Equal pairs of a word are merged in
         one step, from the left: what they give can only be merged by later rules.
         """
         if len(words) > _TOGETHER:  # few enough for their arrays to stay in the processor's cache
-            return [ids for at in range(0, len(words), _TOGETHER) for ids in self.merge(words[at:at + _TOGETHER])]
+            parts = [self.merge_flat(words[at:at + _TOGETHER]) for at in range(0, len(words), _TOGETHER)]
+            return tuple(map(np.concatenate, zip(*parts)))
         if not any(words):
-            return [[] for _ in words]
+            return np.zeros(0, np.int64), np.zeros(len(words), np.int64)
         sizes = np.array([len(w) for w in words])
-        ids = self.first[np.frombuffer(b"".join(words), np.uint8)]
+        data = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+        ids = self.first[data]
         word = np.repeat(np.arange(len(words)), sizes)
         found = np.full(len(ids), _NONE)  # the rule for a token and the next one
-        found[:-1] = np.where(word[:-1] == word[1:], self._rules(ids[:-1], ids[1:]), _NONE)
+        found[:-1] = np.where(word[:-1] == word[1:], self.byte_pairs[data[:-1] << 8 | data[1:]], _NONE)
         finished = []
         while len(ids):
             start = np.flatnonzero(np.diff(word, prepend=-1))
@@ -112,9 +116,13 @@ class Merges:
             rule = self._rules(ids[stale], ids[after])
             found[stale] = np.where((word[stale] == word[after]) & (after > stale), rule, _NONE)
         word, ids = (np.concatenate(c) for c in zip(*finished))
-        flat = ids[np.argsort(word, kind="stable")].tolist()
-        end = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
-        return [flat[a:b] for a, b in zip([0, *end], end)]
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+    def merge(self, words: list[bytes]) -> list[list[int]]:
+        """Token ids of each word."""
+        ids, sizes = self.merge_flat(words)
+        flat, ends = ids.tolist(), np.cumsum(sizes).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
 class Lexicon:
@@ -192,10 +200,10 @@ class Lexicon:
             state = self.target[edge]
         return self.ids[self.start[number]:self.start[number + 1]].tolist() if self.final[state] else None
 
-    def look_up_all(self, words: list[bytes]) -> list[list[int] | None]:
-        """Walk the automaton for many words at once, one byte of all of them per step."""
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """Numbers of words, -1 for those not held: one byte of all words per step through the automaton."""
         if not words:
-            return []
+            return np.zeros(0, np.int64)
         sizes = np.array([len(w) for w in words])
         order = np.argsort(-sizes, kind="stable")
         data = np.frombuffer(b"".join(words), np.uint8)
@@ -211,12 +219,17 @@ class Lexicon:
             number[:n] += np.where(hit, self.skipped[edge], 0) if len(code) else 0
             state[:n] = np.where(hit, self.target[edge], -1) if len(code) else -1
         held = (state >= 0) & (self.final[np.maximum(state, 0)] == 1)
-        out: list[list[int] | None] = [None] * len(words)
-        flat, start = self.ids, self.start
-        for at, n in zip(order[held].tolist(), number[held].tolist()):
-            out[at] = flat[start[n]:start[n + 1]].tolist()
+        out = np.full(len(words), -1)
+        out[order[held]] = number[held]
         return out
 
+    def ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the words with these numbers in a row, and how many each word has."""
+        start = self.start[numbers].astype(np.int64)
+        sizes = self.start[numbers + 1] - start
+        at = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.asarray(self.ids[at], np.int64), sizes
+
     def _codes(self) -> np.ndarray:
         """State and byte of every edge as one ascending number."""
         if not hasattr(self, "_code"):
@@ -242,30 +255,26 @@ class Lexicon:
         return cls(arrays)
 
 
-def frequent_words(documents: DataFrame, text: str = "text", limit: int = 50_000) -> list[str]:
-    """The ``limit`` most frequent words of all texts, ties in byte order.
+def frequent_words(documents: DataFrame, text: str = "text", share: float = 1e-6) -> list[str]:
+    """Words that occur at least once in every ``1 / share`` characters of the corpus, so at most as many.
 
-    Words are counted inside each task first.
+    All texts are counted, inside the tasks first.  A word that frequent is as frequent in at least one
+    task's texts, and only from such tasks its counts are sent.
     """
 
     def count(batches):
-        totals = Counter()
+        totals, size = Counter(), 0
         for batch in batches:
             for t in batch.column(0).to_pylist():
                 totals.update(words_of(t or ""))
-            if len(totals) > _MEMO:
-                yield _counted(totals)
-                totals = Counter()
-        yield _counted(totals)
-
-    counts = documents.select(text).mapInArrow(count, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [r["word"] for r in top.collect()]
+                size += len(t or "")
+        kept = {w: n for w, n in totals.items() if n >= size * share}
+        yield pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())],
+                                         names=["word", "n"])
 
-
-def _counted(totals: dict[str, int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())],
-                                      names=["word", "n"])
+    size = documents.agg(F.sum(F.length(text))).first()[0] or 0
+    counts = documents.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return sorted(r["word"] for r in counts.where(F.col("n") >= size * share).select("word").collect())
 
 
 class Encoder:
@@ -273,27 +282,41 @@ class Encoder:
 
     def __init__(self, merges: Merges, lexicon: Lexicon):
         self.merges, self.lexicon = merges, lexicon
-        self.names = [str(i) for i in range(max(merges.bytes_of) + 1)]
-        self.memo: dict[str, tuple[list[int], str, bytes]] = {}
-
-    def pieces(self, texts: list[str]) -> list[list[tuple[list[int], str, bytes]]]:
-        """Per text and word: the ids, the same joined by commas, and the bytes they decode to."""
+        last = max(merges.bytes_of)
+        self.names = [f"{i}," for i in range(last + 1)]
+        self.bytes = [merges.bytes_of.get(i, b"") for i in range(last + 1)]
+        #: Per word, its ids as decimal numbers with a comma after each, and the bytes they decode to.
+        self.ids: dict[str, str] = {}
+        self.decoded: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[tuple[str, bytes]]:
+        """Per text, its ids as decimal numbers joined by commas, and the bytes they decode to."""
         split = [self._split(t) for t in texts]
-        if len(self.memo) > _MEMO:
-            self.memo.clear()
-        memo, special = self.memo, self.merges.special
-        new = [w for w in set().union(*split).difference(memo) if w not in special]
+        self._learn(set().union(*split))
+        ids, decoded = self.ids.__getitem__, self.decoded.__getitem__
+        return [("".join(map(ids, words))[:-1], b"".join(map(decoded, words))) for words in split]
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.ids) > _MEMO:
+            self.ids.clear()
+            self.decoded.clear()
+        special = self.merges.special
+        new = [w for w in words.difference(self.ids) if w not in special]
         raw = [w.encode() for w in new]
-        found = self.lexicon.look_up_all(raw)
-        unseen = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(unseen, self.merges.merge([raw[i] for i in unseen])):
-            found[i] = ids
-        memo.update(zip(new, map(self._piece, found)))
-        memo.update((name, self._piece([i])) for name, i in special.items())
-        return [list(map(memo.__getitem__, words)) for words in split]
-
-    def _piece(self, ids: list[int]) -> tuple[list[int], str, bytes]:
-        return ids, ",".join(map(self.names.__getitem__, ids)), b"".join(map(self.merges.bytes_of.__getitem__, ids))
+        numbers = self.lexicon.numbers(raw)
+        held, unseen = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
+        self._keep([new[i] for i in held], *self.lexicon.ids_of(numbers[held]))
+        self._keep([new[i] for i in unseen], *self.merges.merge_flat([raw[i] for i in unseen]))
+        self._keep(list(special), np.array(list(special.values()), np.int64), np.ones(len(special), np.int64))
+
+    def _keep(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember the ids and the decoded bytes of words, cut from those of all words in a row."""
+        ends, tokens = np.cumsum(sizes), ids.tolist()
+        for memo, table, empty in ((self.ids, self.names, ""), (self.decoded, self.bytes, b"")):
+            parts = list(map(table.__getitem__, tokens))
+            at = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))])[ends].tolist()
+            joined = empty.join(parts)
+            memo.update(zip(words, (joined[a:b] for a, b in zip([0, *at], at))))
 
     def _split(self, text: str) -> list[str]:
         special = self.merges.special
@@ -303,13 +326,13 @@ class Encoder:
         return [w for part in parts for w in ([part] if part in special else words_of(part))]
 
 
-def prepare(documents: DataFrame, tokenizer: str, text: str = "text", words: int = 50_000) -> Callable[[], Encoder]:
+def prepare(documents: DataFrame, tokenizer: str, text: str = "text", share: float = 1e-6) -> Callable[[], Encoder]:
     """Count the frequent words, compile them, and return what makes an encoder inside a task.
 
     ``tokenizer`` is the path of a byte-level tokenizer file; only the driver reads it.
     """
     merges = Merges(tokenizer)
-    common = [w for w in frequent_words(documents, text, words) if w not in merges.special]
+    common = [w for w in frequent_words(documents, text, share) if w not in merges.special]
     raw = [w.encode() for w in common]
     lexicon = Lexicon.build(dict(zip(raw, merges.merge(raw))))
     shared = documents.sparkSession.sparkContext.broadcast((merges.__dict__ | {"split_special": None}, lexicon.to_bytes()))
@@ -326,17 +349,17 @@ def prepare(documents: DataFrame, tokenizer: str, text: str = "text", words: int
 
 
 def encode(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
-           words: int = 50_000) -> DataFrame:
+           share: float = 1e-6) -> DataFrame:
     """``(key, ids)`` per row: the token ids of the whole text.
 
     Names of special tokens in a text become those tokens.  A null or empty text has no ids.
     """
-    ready = prepare(documents, tokenizer, text, words)
+    ready = prepare(documents, tokenizer, text, share)
 
     def make():
         encoder = ready()
         return lambda keys, texts: {
-            "k": keys, "ids": [list(chain.from_iterable(p[0] for p in pieces)) for pieces in encoder.pieces(texts)]}
+            "k": keys, "ids": [np.fromstring(ids, np.int32, sep=",") for ids, _ in encoder.encode(texts)]}
 
     kind = documents.select(key).schema[0].dataType.simpleString()
     return map_texts(documents, key, text, f"k {kind}, ids array<int>", make).withColumnRenamed("k", key)
@@ -357,22 +380,22 @@ def decode(encoded: DataFrame, tokenizer: str, key: str = "doc_id", ids: str = "
 
 
 def encode_digests(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
-                   words: int = 50_000) -> DataFrame:
+                   share: float = 1e-6) -> DataFrame:
     """``(key, n_tokens, ids_sha256, decoded_sha256)`` per row: digests of the ids and of the text they decode to.
 
     The ids are hashed as decimal numbers joined by commas, the decoded text as UTF-8.  The digests
     are made where the ids are, so that long id lists are not moved.
     """
-    ready = prepare(documents, tokenizer, text, words)
+    ready = prepare(documents, tokenizer, text, share)
 
     def make():
         encoder = ready()
 
         def step(keys, texts):
-            found = encoder.pieces(texts)
-            return {"k": keys, "n_tokens": [sum(len(p[0]) for p in pieces) for pieces in found],
-                    "ids_sha256": [hashlib.sha256(",".join([p[1] for p in pieces]).encode()).hexdigest() for pieces in found],
-                    "decoded_sha256": [hashlib.sha256(b"".join([p[2] for p in pieces])).hexdigest() for pieces in found]}
+            found = encoder.encode(texts)
+            return {"k": keys, "n_tokens": [ids.count(",") + 1 if ids else 0 for ids, _ in found],
+                    "ids_sha256": [hashlib.sha256(ids.encode()).hexdigest() for ids, _ in found],
+                    "decoded_sha256": [hashlib.sha256(decoded).hexdigest() for _, decoded in found]}
         return step
 
     kind = documents.select(key).schema[0].dataType.simpleString()

@@ -19,6 +19,9 @@ __all__ = ["cut_lineage", "release", "read", "broadcast_if_small", "map_texts",
 # about 50 bytes each in a hash relation, so at most some 50 MB.
 BROADCAST_ROWS = 1_000_000
 
+#: Text that an operator works on at once, about; a longer text is still handled whole.
+_TEXT_BYTES = 4_000_000
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -53,8 +56,11 @@ def map_texts(df: DataFrame, key: str, text: str, schema: str,
             if not batch.num_rows:
                 continue
             step = step or make()
-            out = step(batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()])
-            yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in fields], schema=fields)
+            rows = max(1, batch.num_rows * _TEXT_BYTES // max(1, batch.column(1).nbytes))
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                out = step(part.column(0).to_pylist(), [t or "" for t in part.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in fields], schema=fields)
 
     return df.select(F.col(key), F.col(text)).mapInArrow(run, schema)
 

@@ -16,11 +16,11 @@ ODD = ["", None, "<|endoftext|>a <|endoftext|>", "ſtraße ½ ² 一二 x²  a \
 def test_ids_and_round_trip(docs, tokenizer):
     library = Tokenizer.from_file(tokenizer)
     rows = docs(list(enumerate(ODD)) + [(1, None)])
-    out = bpe.encode(rows, tokenizer, words=20)
+    out = bpe.encode(rows, tokenizer, share=0.01)
     want = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(ODD)}
     assert out.count() == len(ODD) + 1 and {r["doc_id"]: r["ids"] for r in out.collect()} == want
     assert {r["doc_id"]: r["text"] for r in bpe.decode(out, tokenizer).collect()} == {i: t or "" for i, t in enumerate(ODD)}
-    for r in bpe.encode_digests(rows, tokenizer, words=20).collect():
+    for r in bpe.encode_digests(rows, tokenizer, share=0.01).collect():
         ids = want[r["doc_id"]]
         assert r["n_tokens"] == len(ids)
         assert r["ids_sha256"] == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
@@ -35,8 +35,8 @@ def test_any_text(tokenizer):
     @settings(max_examples=300, deadline=None)
     @given(st.text(max_size=40))
     def check(text):
-        got = [i for piece in encoder.pieces([text])[0] for i in piece[0]]
-        assert got == library.encode(text, add_special_tokens=False).ids
+        ids, decoded = encoder.encode([text])[0]
+        assert ids == ",".join(map(str, library.encode(text, add_special_tokens=False).ids)) and decoded == text.encode()
 
     check()
 
@@ -47,6 +47,9 @@ def test_automaton_shares_endings_and_survives_its_file():
     assert isinstance(lexicon.ids, np.memmap)
     assert len(lexicon.final) == 9  # one path for "alk(ing)", its start, and the two bytes of é
     asked = [*words, b"", b"walks", b"wal", b"b"]
-    assert lexicon.look_up_all(asked) == [words.get(w) for w in asked] == [lexicon.look_up(w) for w in asked]
+    assert [lexicon.look_up(w) for w in asked] == [words.get(w) for w in asked]
+    assert lexicon.numbers(asked).tolist() == [sorted(words).index(w) if w in words else -1 for w in asked]
+    ids, sizes = lexicon.ids_of(lexicon.numbers([b"walk", b"a"]))
+    assert ids.tolist() == [2, 2, 4, 4] and sizes.tolist() == [2, 2]
     empty = bpe.Lexicon.map_file(bpe.Lexicon.build({}).to_bytes())
-    assert empty.look_up_all([b"x"]) == [None]
+    assert empty.numbers([b"x"]).tolist() == [-1]
