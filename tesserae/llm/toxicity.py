@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tesserae.llm.tables import map_texts
 
 _NOISE = re.compile(r"[\W\d_]+")
-_MEMO = 400_000
+_MEMO = 200_000
 _LEVEL = 3
 
 
@@ -117,7 +117,7 @@ class DistanceModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * (strongest - self.centre), -50, 50))))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, each: int = 3000, key: str = "doc_id",
+def labelled_sample(documents: DataFrame, labels: DataFrame, each: int = 1500, key: str = "doc_id",
                     text: str = "text", label: str = "toxic") -> list[tuple[str, int]]:
     """``(text, label)`` of labelled documents, chosen by a hash of the key.
 
@@ -131,7 +131,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, each: int = 3000, k
     return [(r["_text"] or "", r["_label"]) for r in rows.select("_text", "_label").collect()]
 
 
-def train(sample: list[tuple[str, int]], threshold: float = 0.7, size: int = 262_144) -> DistanceModel:
+def train(sample: list[tuple[str, int]], threshold: float = 0.7, size: int = 524_288) -> DistanceModel:
     """Train both dictionaries on labelled texts and calibrate the score.
 
     The ordinary dictionary learns from every window of ordinary documents.  Toxic documents
@@ -149,11 +149,13 @@ def train(sample: list[tuple[str, int]], threshold: float = 0.7, size: int = 262
             for w in words:
                 counts[w] = counts.get(w, 0) + 1
     share = len(texts[1]) / max(1, len(texts[0]) + len(texts[1]))
-    telling = [w for w, n in toxic.items() if w not in ordinary and len(toxic) * share ** n < 0.5]
+    telling = [w for w, n in toxic.items() if w not in ordinary and len(toxic) * share ** n < 0.001]
     common = sorted(ordinary, key=lambda w: (-ordinary[w], w))
     repeated = [w for w in sorted(telling) for _ in range(min(toxic[w], 20))]
-    model = DistanceModel(_dictionary(encode(repeated), size // 16), _dictionary(encode(common[:100_000]), size))
-    scored = list(zip(model.distances([t for t, _ in sample]), [k for _, k in sample]))
+    model = DistanceModel(_dictionary(encode(repeated), size // 32), _dictionary(encode(common[:200_000]), size))
+    del texts, ordinary, toxic
+    distances = [d for at in range(0, len(sample), 200) for d in model.distances([t for t, _ in sample[at:at + 200]])]
+    scored = list(zip(distances, [k for _, k in sample]))
     model.slope, model.centre = _calibrate(scored, threshold)
     return model
 
@@ -199,7 +201,8 @@ def flag(documents: DataFrame, model: DistanceModel, threshold: float = 0.7, tex
 
     @F.pandas_udf("boolean")
     def toxic(texts: pd.Series) -> pd.Series:
-        known = shared.value
-        return pd.Series([known.score(d) >= threshold for d in known.distances(texts.fillna("").tolist())])
+        known, read = shared.value, texts.fillna("").tolist()
+        return pd.Series([known.score(d) >= threshold for at in range(0, len(read), 500)
+                          for d in known.distances(read[at:at + 500])], dtype=bool)
 
     return toxic(F.col(text))
