@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tesserae.operators.joins import bounded_broadcast
+from tesserae.session import cut_lineage
 
 
 def index_within_groups(df: DataFrame, group_cols: list[str], order_col: str, out_col: str = "code",
@@ -28,7 +29,9 @@ def index_within_groups(df: DataFrame, group_cols: list[str], order_col: str, ou
         .withColumn("_pid", F.spark_partition_id())
     )
     local_w = Window.partitionBy("_pid", *group_cols).orderBy(order_col)
-    local = ranged.withColumn("_local", F.row_number().over(local_w))
+    # Written once: the bounds of a range partitioning are sampled anew in every job, so the
+    # counts and the codes must come from the same rows in the same partitions.
+    local = cut_lineage(ranged.withColumn("_local", F.row_number().over(local_w)))
     counts = local.groupBy("_pid", *group_cols).agg(F.max("_local").alias("_cnt"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")

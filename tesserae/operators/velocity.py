@@ -272,6 +272,8 @@ def velocity_field(arrows: DataFrame, positions: DataFrame, n_grid: int = 50, mi
         pts.withColumn("gi", F.explode(F.transform(offs, lambda o: ix + o)))
         .withColumn("gj", F.explode(F.transform(offs, lambda o: iy + o)))
         .filter((F.col("gi") >= 0) & (F.col("gi") < n_grid) & (F.col("gj") >= 0) & (F.col("gj") < n_grid))
+        # without extent along an axis, the grid has a single line there
+        .filter(((F.col("x1") > F.col("x0")) | (F.col("gi") == 0)) & ((F.col("y1") > F.col("y0")) | (F.col("gj") == 0)))
     )
     gx = F.col("x0") + F.col("gi") * F.when(F.col("x1") > F.col("x0"), F.col("sx")).otherwise(F.lit(0.0))
     gy = F.col("y0") + F.col("gj") * F.when(F.col("y1") > F.col("y0"), F.col("sy")).otherwise(F.lit(0.0))
@@ -294,27 +296,31 @@ def velocity_field(arrows: DataFrame, positions: DataFrame, n_grid: int = 50, mi
     )
 
 
+def _with_loops(steps: DataFrame, bins: DataFrame) -> DataFrame:
+    """Add a self loop to every bin that no step leaves, so that it keeps its mass."""
+    left = steps.select("sample", F.col("src").alias("bin")).distinct()
+    loops = bins.join(left, ["sample", "bin"], "left_anti").select(
+        "sample", F.col("bin").alias("src"), F.col("bin").alias("dst"), F.lit(1.0).alias("p"))
+    return steps.unionByName(loops)
+
+
 def stationary_scores(trans: DataFrame, bins: DataFrame, tol: float = 1e-10, max_iter: int = 2000,
                       check_every: int = 10, lazy: bool = False) -> DataFrame:
     """Root and end scores from stationary states of the backward and forward chains.
 
     ``T`` holds the transition probabilities (rows without transitions get a self
     loop).  ``end`` iterates ``p <- p T`` from the uniform vector until the largest
-    change is below ``tol``; ``root`` does the same on the row-normalised transpose.
+    change is below ``tol``; ``root`` does the same on the row-normalised transpose, where
+    bins without inflow get the self loop.
     With ``lazy`` the iteration runs on ``(I + T) / 2``, which has the same limit and
     also converges for periodic chains, at up to half the speed.
     Both chains of all samples advance in the same jobs; lineage is cut every
     ``check_every`` steps.  Scores are divided by their maximum.
     """
     b = bins.select("sample", "bin")
-    has_out = trans.select("sample", F.col("src").alias("bin")).distinct().withColumn("has", F.lit(True))
-    loops = (
-        b.join(has_out, ["sample", "bin"], "left").filter(F.col("has").isNull())
-        .select("sample", F.col("bin").alias("src"), F.col("bin").alias("dst"), F.lit(1.0).alias("p"))
-    )
-    fwd = trans.select("sample", "src", "dst", F.col("probability").alias("p")).unionByName(loops)
-    back_raw = fwd.select("sample", F.col("dst").alias("src"), F.col("src").alias("dst"), "p")
-    back = back_raw.select(
+    p = trans.select("sample", "src", "dst", F.col("probability").alias("p"))
+    fwd = _with_loops(p, b)
+    back = _with_loops(p.select("sample", F.col("dst").alias("src"), F.col("src").alias("dst"), "p"), b).select(
         "sample", "src", "dst", (F.col("p") / F.sum("p").over(Window.partitionBy("sample", "src"))).alias("p"))
     edges = cut_lineage(
         fwd.withColumn("chain", F.lit("end")).unionByName(back.withColumn("chain", F.lit("root")))

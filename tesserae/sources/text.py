@@ -85,10 +85,9 @@ def read_raw_gem(spark: SparkSession, path: str, drop_last: bool = False) -> Dat
 
     ``drop_last`` discards the last line of every file, as the original tool did.
     """
-    schema = "gene string, spot string, count int, status string, chr_type string, blocks string"
+    schema = "gene string, spot string, count int, status string, chr_type string, blocks string, sample string"
     df = spark.read.option("sep", "\t").option("quote", "\u0000").schema(schema).csv(path)
-    df = df.select("sample", "gene", "spot", "count", "status") if "sample" in df.columns else df.select(
-        F.lit(None).cast("string").alias("sample"), "gene", "spot", "count", "status")
+    df = df.select("sample", "gene", "spot", "count", "status")
     if not drop_last:
         return df
     with_pos = df.withColumn("_file", F.input_file_name()).withColumn("_row", F.monotonically_increasing_id())
@@ -113,17 +112,29 @@ def write_gem(gem: DataFrame, path: str) -> None:
 def read_gem(spark: SparkSession, path: str, default_status: str = "S") -> DataFrame:
     """GEM files to ``gem_spots`` rows; a missing ``status`` column becomes ``default_status``.
 
-    Reads by header name (``geneID`` is accepted for ``gene``); the sample is the
-    partition folder when present, otherwise the file name without ``.gem``.
+    Each file is read by its own header (``geneID`` is accepted for ``gene``), so files may differ in
+    their columns and their order.  The sample is the partition folder when present, otherwise the
+    file name without ``.gem``.
     """
-    df = spark.read.option("sep", "\t").option("header", True).csv(path)
-    cols = {c.lower(): c for c in df.columns}
-    gene = F.col(cols.get("gene", cols.get("geneid", "gene")))
-    status = F.col(cols["status"]) if "status" in cols else F.lit(default_status)
-    sample = F.col("sample") if "sample" in df.columns else F.regexp_replace(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1), r"\.gem$", "")
-    return df.select(
-        sample.cast("string").alias("sample"), gene.cast("string").alias("gene"),
-        F.col(cols["x"]).try_cast("bigint").alias("x"), F.col(cols["y"]).try_cast("bigint").alias("y"),
-        F.col(cols["midcounts"]).try_cast("bigint").alias("midcounts"), status.cast("string").alias("status"),
+    cells = [f"c{i}" for i in range(12)]
+    schema = ", ".join(f"{c} string" for c in [*cells, "sample"])
+    lines = spark.read.option("sep", "\t").schema(schema).csv(path).select(
+        "sample", F.input_file_name().alias("file"), F.array(*cells).alias("cells"))
+    names = F.transform("cells", lambda c: F.lower(F.trim(c)))
+    is_header = F.array_contains(names, "midcounts")
+    # one row per file
+    headers = lines.filter(is_header).select("file", names.alias("names")).dropDuplicates(["file"])
+    rows = lines.filter(~F.coalesce(is_header, F.lit(False))).join(headers, "file")
+
+    def cell(*accepted: str):
+        at = F.greatest(*[F.coalesce(F.array_position("names", n), F.lit(0)) for n in (*accepted, accepted[0])])
+        return F.when(at > 0, F.get("cells", (at - 1).cast("int")))
+
+    has_status = F.array_contains("names", "status")
+    from_name = F.regexp_replace(F.regexp_extract("file", r"([^/]+)$", 1), r"\.gem$", "")
+    return rows.select(
+        F.coalesce("sample", from_name).alias("sample"), cell("gene", "geneid").alias("gene"),
+        cell("x").try_cast("bigint").alias("x"), cell("y").try_cast("bigint").alias("y"),
+        cell("midcounts").try_cast("bigint").alias("midcounts"),
+        F.when(has_status, cell("status")).otherwise(F.lit(default_status)).alias("status"),
     )
