@@ -28,7 +28,7 @@ _PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ſ]+| ?[0-9]
                     r"| ?[^\sA-Za-z0-9À-ÖØ-öø-ſ]+|\s+(?!\S)|\s+")
 #: Characters for which the plain pattern splits as the full one does.
 _SIMPLE = re.compile(r"[\t\n\r -~¡-©«-±´¶-¸»¿-ſ]*")
-_MEMO = 400_000
+_MEMO = 150_000
 _NONE = 1 << 60
 _TOGETHER = 16384
 

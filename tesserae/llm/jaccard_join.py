@@ -46,7 +46,7 @@ def shingles(text: str, memo: _WordHashes) -> np.ndarray:
     fewer words is one shingle, a text without words none.
     """
     words = text.encode().lower().split()
-    if len(memo) > 500_000:
+    if len(memo) > 200_000:
         memo.clear()
     hashed = np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
     if not len(hashed):

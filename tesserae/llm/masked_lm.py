@@ -23,7 +23,7 @@ from tesserae.llm.tables import map_texts
 CLASSES = 32  # classes of words, and words in each
 SIDE = 2
 WIDTH = 16
-_MEMO = 500_000
+_MEMO = 200_000
 _SHAPES = {"words": (CLASSES * CLASSES + 1, WIDTH), "sides": (2 * SIDE, WIDTH, WIDTH), "bias": (WIDTH,),
            "classes": (WIDTH + 1, CLASSES), "members": (CLASSES, WIDTH + 1, CLASSES)}
 

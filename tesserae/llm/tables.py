@@ -20,7 +20,7 @@ __all__ = ["cut_lineage", "release", "read", "broadcast_if_small", "map_texts",
 BROADCAST_ROWS = 1_000_000
 
 #: Text that an operator works on at once, about; a longer text is still handled whole.
-_TEXT_BYTES = 4_000_000
+_TEXT_BYTES = 2_000_000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

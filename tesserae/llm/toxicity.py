@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tesserae.llm.tables import map_texts
 
 _NOISE = re.compile(r"[\W\d_]+")
-_MEMO = 200_000
+_MEMO = 100_000
 _LEVEL = 3
 
 
