@@ -20,6 +20,7 @@ from tesserae.operators import matrix as MX
 from tesserae.operators import neighbors as NB
 from tesserae.operators import normalize as NM
 from tesserae.operators import qc as QC
+from tesserae.operators import spatial as SG
 from tesserae.operators import spectral as SP
 from tesserae.plans.preprocessing import clean_panel_genes, gem_matrix
 from tesserae.session import cut_lineage, scratch_path
@@ -81,6 +82,13 @@ def log_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return NM.log_transform(NM.normalize_total(gem_matrix(spark, data_dir)))
 
 
+def spatially_variable_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genes whose expression forms patterns on the chip, found without clustering."""
+    matrix = cut_lineage(gem_matrix(spark, data_dir))
+    bins = matrix.select("sample", "bin", "cx", "cy").distinct()
+    return SG.morans_i(NM.log_transform(NM.normalize_total(matrix)), bins)
+
+
 def log_expression(matrix: DataFrame):
     """Log-normalised expression, written once because every later step reads it several
     times (gene moments, scaling, PCA entries), and the bins it covers."""

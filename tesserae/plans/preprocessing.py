@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tesserae.operators import gem as GM
 from tesserae.operators import matrix as MX
 from tesserae.operators import reads as RD
+from tesserae.operators import saturation as ST
 from tesserae.sources import tables as TB
 
 
@@ -129,3 +130,8 @@ def strict_classified(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_counts(classified: DataFrame) -> DataFrame:
     """Per sample: accepted calls (any status)."""
     return classified.groupBy("sample").agg(F.count_if(F.col("outcome").isin(*RD.STATUSES)).alias("accepted"))
+
+
+def sequencing_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new molecules deeper sequencing of each chip would still find."""
+    return ST.sequencing_saturation(TB.alignments(spark, data_dir))
