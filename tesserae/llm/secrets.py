@@ -75,7 +75,7 @@ def sample_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     """``(random, triple, n)``: triple counts of the labelled strings of all documents.
 
     What a pattern catches is a sample of the random class; other unbroken strings of eight
-    characters and more are samples of the ordinary class.  Counts are summed inside each task
+    characters and more are samples of the ordinary class, alone and joined to identifiers.  Counts are summed inside each task
     first; there are at most ``2 * len(ALPHABET) ** 3`` of them.
     """
 
@@ -93,7 +93,7 @@ def sample_counts(documents: DataFrame, text: str = "text") -> DataFrame:
                                  if not any(s < m.end() and m.start() < e for s, _, e in spans)]
                 else:
                     ordinary += _ORDINARY.findall(doc)
-            totals[0] += _triples(ordinary)
+            totals[0] += _triples(ordinary + _identifiers(ordinary))
             totals[1] += _triples(random)
         kind, triple = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays(
@@ -103,6 +103,13 @@ def sample_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     return counts.groupBy("random", "triple").agg(F.sum("n").alias("n"))
 
 
+def _identifiers(words: list[str]) -> list[str]:
+    """The words strung together as names in programs, paths and addresses are."""
+    low = [w.lower() for w in words if w.isalpha()]
+    snake = "_".join(low)
+    return [snake, snake.upper(), "-".join(low), "/".join(low), "".join(w.capitalize() for w in low)]
+
+
 def _value(match: str, kind: int) -> str:
     """The secret itself: for an assignment, what follows the sign."""
     value = re.split(r"""[:=]\x20*["']?""", match, maxsplit=1)[-1] if kind == 0 else match
@@ -117,11 +124,13 @@ def generated_strings(seed: int = 7, each: int = 4000) -> list[str]:
     return ["".join(rng.choice(list(chars), rng.integers(16, 65))) for chars in alphabets for _ in range(each)]
 
 
-def train(documents: DataFrame, text: str = "text", prior: float = 12.0, weight: float = 8.0) -> RatioModel:
+def train(documents: DataFrame, text: str = "text", prior: float = 12.0, weight: float = 8.0,
+          surprise: float = 0.2) -> RatioModel:
     """Fit both models over all documents and the generated strings.
 
     A probability backs off from two characters of context to one to none, the shorter context
-    counting as ``weight`` observations.  ``prior`` is the log of how much more common an
+    counting as ``weight`` observations; a share of ``surprise`` of the characters may be anything, so
+    that a few unseen triples do not make a name random.  ``prior`` is the log of how much more common an
     ordinary string is than a secret; a string is reported above it.  An empty corpus leaves
     the ordinary model uniform.
     """
@@ -135,7 +144,7 @@ def train(documents: DataFrame, text: str = "text", prior: float = 12.0, weight:
         p1 = (one + 0.5) / (one.sum() + 0.5 * _SIZE)
         p2 = (two + weight * p1) / (two.sum(-1, keepdims=True) + weight)
         p3 = (counts + weight * p2) / (counts.sum(-1, keepdims=True) + weight)
-        logs.append(np.log(p3))
+        logs.append(np.log((1 - surprise) * p3 + surprise / _SIZE))
     return RatioModel((logs[1] - logs[0]).astype(np.float32), prior)
 
 

@@ -35,6 +35,8 @@ def test_model_tells_random_strings_from_identifiers(docs):
     names = ["".join(w) for t in _prose(60, seed=9) for w in t.split() if len(w) >= 16]
     assert sum(model.score(k) > model.threshold for k in keys) >= 98
     assert sum(model.score(n) > model.threshold for n in names) == 0
+    for name in ("userServiceHandlerMaxCount", "max_user_count_international", "/config/handler/service", "SERVICE_MAX_COUNT"):
+        assert model.score(name) < model.threshold
     found = secrets.all_spans(f"see {keys[0]} there", model)
     assert found == [(4, 3, 36)]
 
