@@ -82,19 +82,10 @@ def sample_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, _SIZE ** 3), np.int64)
         for batch in batches:
-            ordinary, random = [], []
-            for doc in batch.column(0).to_pylist():
-                if not doc:
-                    continue
-                spans = pattern_spans(doc)
-                random += [_value(doc[s:e], kind) for s, kind, e in spans]
-                if spans:
-                    ordinary += [m[0] for m in _ORDINARY.finditer(doc)
-                                 if not any(s < m.end() and m.start() < e for s, _, e in spans)]
-                else:
-                    ordinary += _ORDINARY.findall(doc)
-            totals[0] += _triples(ordinary + _identifiers(ordinary))
-            totals[1] += _triples(random)
+            for at in range(0, batch.num_rows, 250):  # few at a time, so that their arrays stay small
+                ordinary, random = _labelled(batch.column(0).slice(at, 250).to_pylist())
+                totals[0] += _triples(ordinary + _identifiers(ordinary))
+                totals[1] += _triples(random)
         kind, triple = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays(
             [pa.array(kind == 1), pa.array(triple), pa.array(totals[kind, triple])], names=["random", "triple", "n"])
@@ -103,11 +94,25 @@ def sample_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     return counts.groupBy("random", "triple").agg(F.sum("n").alias("n"))
 
 
+def _labelled(texts: list[str | None]) -> tuple[list[str], list[str]]:
+    """Ordinary and random strings of some texts."""
+    ordinary, random = [], []
+    for text in filter(None, texts):
+        spans = pattern_spans(text)
+        random += [_value(text[s:e], kind) for s, kind, e in spans]
+        if spans:
+            ordinary += [m[0] for m in _ORDINARY.finditer(text)
+                         if not any(s < m.end() and m.start() < e for s, _, e in spans)]
+        else:
+            ordinary += _ORDINARY.findall(text)
+    return ordinary, random
+
+
 def _identifiers(words: list[str]) -> list[str]:
-    """The words strung together as names in programs, paths and addresses are."""
+    """The words strung together as names in programs, paths and addresses are, a fifth of them each way."""
     low = [w.lower() for w in words if w.isalpha()]
-    snake = "_".join(low)
-    return [snake, snake.upper(), "-".join(low), "/".join(low), "".join(w.capitalize() for w in low)]
+    return ["_".join(low[::5]), "_".join(low[1::5]).upper(), "-".join(low[2::5]), "/".join(low[3::5]),
+            "".join(w.capitalize() for w in low[4::5])]
 
 
 def _value(match: str, kind: int) -> str:
