@@ -8,6 +8,8 @@ aggregates by source bin; bins without a row count as zeros by formula.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,20 +164,6 @@ def steady_state_velocity(mom: DataFrame, fit: DataFrame) -> DataFrame:
     )
 
 
-def _dense(df: DataFrame, genes: DataFrame, cols: list[str]) -> DataFrame:
-    """One dense array per bin and column over the sample's gene index (absent entries 0)."""
-    keyed = df.join(genes, ["sample", "gene"])
-    agg = keyed.groupBy("sample", "bin").agg(
-        *[F.map_from_entries(F.collect_list(F.struct("gi", c))).alias(f"m_{c}") for c in cols]
-    )
-    n = genes.groupBy("sample").agg(F.count(F.lit(1)).alias("ng"))
-    idx = F.sequence(F.lit(0), F.col("ng") - 1)
-    def densify(c):
-        return F.transform(idx, lambda i: F.coalesce(F.element_at(F.col(f"m_{c}"), i), F.lit(0.0))).alias(c)
-
-    return agg.join(bounded_broadcast(n), "sample").select("sample", "bin", *[densify(c) for c in cols])
-
-
 def two_step_candidates(graph: DataFrame) -> DataFrame:
     """``sample, src, dst``: bins within one or two neighbour steps of ``src``, excluding itself."""
     e = graph.filter(F.col("neighbor") != F.col("bin")).select("sample", F.col("bin").alias("src"), F.col("neighbor").alias("mid"))
@@ -185,48 +173,64 @@ def two_step_candidates(graph: DataFrame) -> DataFrame:
     return one.unionByName(two).filter(F.col("src") != F.col("dst")).distinct()
 
 
-def velocity_graph(mom: DataFrame, fit: DataFrame, graph: DataFrame, all_bins: DataFrame) -> DataFrame:
-    """Pearson correlation of ``ms_j - ms_i`` with ``v_i`` over velocity genes, for two-step neighbours.
+def _near_blocks(pairs: DataFrame, size: int = 250) -> DataFrame:
+    """``sample, src, block``: about ``size`` sources or fewer that are near each other.
 
+    Sources that share the candidate with the smallest hash are few steps apart, so they share most
+    of their candidates too; what is more than ``size`` of them is split.
+    """
+    mark = pairs.groupBy("sample", "src").agg(F.min(F.xxhash64("dst")).alias("mark"))
+    many = mark.groupBy("sample", "mark").agg(F.ceil(F.count("*") / F.lit(size)).alias("parts"))
+    part = F.pmod(F.xxhash64("src"), "parts")
+    return mark.join(many, ["sample", "mark"]).select("sample", "src", F.xxhash64("mark", part).alias("block"))
+
+
+def _correlate(pairs: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+    """Correlation of every pair of a block; bins without a vector have zeros everywhere."""
+    if vectors.empty:
+        return pairs.loc[[], ["sample", "src", "dst"]].assign(cosine=0.0)
+    ms, v = np.zeros((2, len(vectors) + 1, int(vectors["n_genes"].iloc[0])))
+    for i, entries in enumerate(vectors["entries"]):
+        at = [e["gi"] for e in entries]
+        ms[i, at] = [e["ms"] for e in entries]
+        v[i, at] = [e["velocity"] for e in entries]
+    names = pd.Index(vectors["bin"])
+    src, dst = names.get_indexer(pairs["src"]), names.get_indexer(pairs["dst"])
+    cosine = np.full(len(pairs), np.nan)
+    for lo in range(0, len(pairs), 2048):
+        step, along = ms[dst[lo:lo + 2048]] - ms[src[lo:lo + 2048]], v[src[lo:lo + 2048]]
+        squares = [np.einsum("ij,ij->i", x, x) for x in (step, along)]
+        step, along = (x - x.mean(axis=1, keepdims=True) for x in (step, along))
+        spread = [np.einsum("ij,ij->i", x, x) for x in (step, along)]
+        varies = (spread[0] > 1e-12 * squares[0]) & (spread[1] > 1e-12 * squares[1])
+        np.divide(np.einsum("ij,ij->i", step, along), np.sqrt(spread[0] * spread[1]), out=cosine[lo:lo + 2048], where=varies)
+    return pairs[["sample", "src", "dst"]].assign(cosine=cosine)[~np.isnan(cosine)]
+
+
+def velocity_graph(velocity: DataFrame, graph: DataFrame) -> DataFrame:
+    """Pearson correlation of ``ms_j - ms_i`` with ``v_i`` over the genes of ``velocity``, for two-step neighbours.
+
+    ``velocity``: ``sample, bin, gene, ms, velocity`` from any model, absent rows being zeros.
     Returns ``sample, src, dst, cosine``; pairs where either vector is constant are left out.
+    Pairs are compared in blocks of sources near each other, and a block gets each vector once.
     """
-    genes = fit.filter(F.col("velocity_gene")).select("sample", "gene")
-    gidx = bounded_broadcast(index_within_groups(genes, ["sample"], "gene", "gi").withColumn("gi", F.col("gi").cast("int")))
-    vel = steady_state_velocity(mom, fit)
-    dense_v = _dense(vel, gidx, ["ms", "velocity"])
-    # Bins with no velocity-gene rows still have a (zero) ms vector.
-    ng = gidx.groupBy("sample").agg(F.count(F.lit(1)).alias("ng"))
-    zeros = F.transform(F.sequence(F.lit(0), F.col("ng") - 1), lambda i: F.lit(0.0))
-    vecs = (
-        all_bins.select("sample", "bin").join(bounded_broadcast(ng), "sample")
-        .join(dense_v, ["sample", "bin"], "left")
-        .select("sample", "bin", F.coalesce("ms", zeros).alias("ms"), F.coalesce("velocity", zeros).alias("v"))
-    )
-    vecs = cut_lineage(vecs)
-    cand = two_step_candidates(graph)
-    src = vecs.select("sample", F.col("bin").alias("src"), F.col("ms").alias("ms_i"), F.col("v").alias("v_i"))
-    dst = vecs.select("sample", F.col("bin").alias("dst"), F.col("ms").alias("ms_j"))
-    pairs = cand.join(src, ["sample", "src"]).join(dst, ["sample", "dst"])
-    a = F.zip_with("ms_j", "ms_i", lambda x, y: x - y)
-    return pairs.select("sample", "src", "dst", _pearson(a, F.col("v_i")).alias("cosine")).filter(
-        F.col("cosine").isNotNull()
+    genes = index_within_groups(velocity.select("sample", "gene").distinct(), ["sample"], "gene", "gi")
+    genes = cut_lineage(genes.withColumn("gi", F.col("gi").cast("int")))
+    n_genes = genes.groupBy("sample").agg(F.count("*").alias("n_genes"))
+    vectors = velocity.join(genes, ["sample", "gene"]).groupBy("sample", "bin").agg(
+        F.collect_list(F.struct("gi", "ms", "velocity")).alias("entries"))
+    vectors = cut_lineage(vectors.join(n_genes, "sample"))
+    pairs = cut_lineage(two_step_candidates(graph))
+    pairs = cut_lineage(pairs.join(_near_blocks(pairs), ["sample", "src"]))
+    members = pairs.select("sample", "block", F.explode(F.array("src", "dst")).alias("bin")).distinct()
+    needed = members.join(vectors, ["sample", "bin"]).select(
+        F.col("sample").alias("in_sample"), F.col("block").alias("in_block"), "bin", "entries", "n_genes")
+    return (
+        pairs.groupBy("sample", "block").cogroup(needed.groupBy("in_sample", "in_block"))
+        .applyInPandas(_correlate, "sample string, src string, dst string, cosine double")
     )
 
 
-def _pearson(a, b):
-    n = F.size(a).cast("double")
-    sa = F.aggregate(a, F.lit(0.0), lambda s, x: s + x)
-    sb = F.aggregate(b, F.lit(0.0), lambda s, x: s + x)
-    ab = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    aa = F.aggregate(a, F.lit(0.0), lambda s, x: s + x * x)
-    bb = F.aggregate(b, F.lit(0.0), lambda s, x: s + x * x)
-    cov = ab - sa * sb / n
-    va = aa - sa * sa / n
-    vb = bb - sb * sb / n
-    return F.when((va > 1e-12 * F.greatest(aa, F.lit(1e-300))) & (vb > 1e-12 * F.greatest(bb, F.lit(1e-300))),
-                  cov / F.sqrt(va * vb))
-
-
 def transition_matrix(vgraph: DataFrame, scale: float = 10.0) -> DataFrame:
     """Row-normalised ``exp(scale * cosine)``: ``sample, src, dst, probability``."""
     w = F.exp(F.lit(scale) * F.col("cosine"))

@@ -63,23 +63,18 @@ def chip_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return chip_summary(TB.sections(spark, data_dir), rejections, read_matrix, gem_matrix)
 
 
-def upsert_matrix(gem: DataFrame, batch: list[str], path: str) -> None:
-    """Compute the count matrix of the chips in ``batch`` and replace their rows at ``path``."""
-    rows = MX.count_matrix(gem.filter(F.col("sample").isin(batch)))
-    DS.replace_samples(rows, path)
+def upsert_matrix(gem: DataFrame, path: str, batch: list[str] | None = None) -> None:
+    """Compute the count matrix of the chips in ``batch`` (all if not given) and replace their rows at ``path``."""
+    if batch is not None:
+        gem = gem.where(F.col("sample").isin(batch))
+        samples = gem.sparkSession.createDataFrame([(s,) for s in batch], "sample string")
+    else:
+        samples = gem.select("sample").distinct()
+    DS.replace_samples(MX.count_matrix(gem), samples, path)
 
 
-def matrix_upsert_by_sample(spark: SparkSession, data_dir: str, batch_size: int = 1,
-                            path: str | None = None) -> DataFrame:
-    """Build the matrix table chip batch by chip batch, then return the table.
-
-    Batches are groups of ``batch_size`` sample names (the driver handles names
-    only); each batch replaces its own partitions, so the order and grouping of
-    batches do not change the final table.
-    """
+def matrix_upsert_by_sample(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Replace the chips of ``gem_spots`` in the matrix table at ``path`` in one go, then return the table."""
     path = path or scratch_path(spark, "matrix_table")
-    gem = TB.gem_spots(spark, data_dir)
-    samples = sorted(r["sample"] for r in gem.select("sample").distinct().collect())
-    for i in range(0, len(samples), batch_size):
-        upsert_matrix(gem, samples[i:i + batch_size], path)
+    upsert_matrix(TB.gem_spots(spark, data_dir), path)
     return DS.read_matrix_table(spark, path)

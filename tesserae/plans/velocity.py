@@ -67,7 +67,7 @@ def steady_state_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_graph_of(spark: SparkSession, data_dir: str):
     matrix, bins, graph, mom, fit = velocity_state(spark, data_dir)
-    vgraph = cut_lineage(VL.velocity_graph(mom, fit, graph, bins))
+    vgraph = cut_lineage(VL.velocity_graph(VL.steady_state_velocity(mom, fit), graph))
     return bins, vgraph
 
 
@@ -149,25 +149,21 @@ def directed_cluster_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.directed_cluster_graph(vgraph, CL.spatial_block_labels(bins))
 
 
-def genes_to_fit(fit: DataFrame, fallback: int = 50) -> DataFrame:
-    """Velocity genes of each sample; a sample without any uses its ``fallback`` genes with
-    the best steady-state fit, so every chip gets kinetics and a latent time."""
-    vel = fit.filter(F.col("velocity_gene")).select("sample", "gene")
-    has = vel.select("sample").distinct()
-    rank = F.row_number().over(Window.partitionBy("sample").orderBy(F.desc_nulls_last("r2"), F.asc("gene")))
-    best = (
-        fit.join(has, "sample", "left_anti")
-        .withColumn("rank", rank).filter(F.col("rank") <= fallback).select("sample", "gene")
-    )
-    return vel.unionByName(best)
+def genes_to_fit(fit: DataFrame) -> DataFrame:
+    """Velocity genes of each sample; of a sample without any, all genes, so that every chip gets a latent time."""
+    any_gene = F.max("velocity_gene").over(Window.partitionBy("sample"))
+    return fit.withColumn("any", any_gene).where("velocity_gene or not any").select("sample", "gene")
+
+
+def kinetics_of(mom: DataFrame, bins: DataFrame, fit: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fitted kinetic parameters and per-bin times of the genes to fit (both written)."""
+    params = cut_lineage(DY.fit_dynamics(mom, bins, genes_to_fit(fit)))
+    return params, cut_lineage(DY.fitted_times(params, mom, bins))
 
 
-def kinetics(spark: SparkSession, data_dir: str):
-    """Fitted kinetic parameters and per-bin times of the genes to fit (both materialised)."""
+def kinetics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     _, bins, _, mom, fit = velocity_state(spark, data_dir)
-    genes = genes_to_fit(fit)
-    params, times = DY.fit_dynamics(mom, bins, genes)
-    return cut_lineage(params), cut_lineage(times)
+    return kinetics_of(mom, bins, fit)
 
 
 def dynamics_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,10 +188,8 @@ def root_bins(scores: DataFrame) -> DataFrame:
 def latent_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shared time per bin from gene-wise fitted times, measured from the root bin."""
     matrix, bins, graph, mom, fit = velocity_state(spark, data_dir)
-    genes = genes_to_fit(fit)
-    params, times = DY.fit_dynamics(mom, bins, genes)
-    params, times = cut_lineage(params), cut_lineage(times)
-    vgraph = cut_lineage(VL.velocity_graph(mom, fit, graph, bins))
+    params, times = kinetics_of(mom, bins, fit)
+    vgraph = cut_lineage(VL.velocity_graph(VL.steady_state_velocity(mom, fit), graph))
     scores = cut_lineage(VL.stationary_scores(cut_lineage(VL.transition_matrix(vgraph)), bins))
     return DY.latent_time(params, times, root_bins(scores), graph)
 
@@ -217,15 +211,14 @@ def velocity_recipe(spark: SparkSession, data_dir: str, path: str | None = None)
     """The velocity stage end to end; returns one row per bin and saves the tables as a data set.
 
     Layers are prepared and smoothed over the neighbour graph, the steady-state and
-    kinetic models are fitted, velocities give the velocity graph and transitions,
+    kinetic models are fitted, the kinetic velocities give the velocity graph and transitions,
     which give spatial arrows, root and end scores and the latent time.
     """
     matrix, bins, graph, mom, fit = velocity_state(spark, data_dir)
-    genes = genes_to_fit(fit)
-    params, times = DY.fit_dynamics(mom, bins, genes)
-    params, times = cut_lineage(params), cut_lineage(times)
-    velocities = DY.dynamical_velocity(params, times)
-    vgraph = cut_lineage(VL.velocity_graph(mom, fit, graph, bins))
+    params, times = kinetics_of(mom, bins, fit)
+    velocities = cut_lineage(DY.dynamical_velocity(params, times))
+    moving = velocities.join(mom.select("sample", "bin", "gene", "ms"), ["sample", "bin", "gene"], "left").fillna(0.0, ["ms"])
+    vgraph = cut_lineage(VL.velocity_graph(moving, graph))
     trans = cut_lineage(VL.transition_matrix(vgraph))
     arrows = cut_lineage(VL.project_velocity(trans, _spatial(bins)))
     scores = cut_lineage(VL.stationary_scores(trans, bins))
