@@ -3,7 +3,9 @@
 The network predicts a word from the two words on either side of it.  The log-probabilities of all
 words of a document, each given its surroundings, add up to its pseudo-log-likelihood.
 Probabilities are those of the word's class times those of the word within its class, so that a
-prediction costs the square root of the vocabulary.  Training and scoring are plain numpy.
+prediction costs the square root of the ids.  The number of ids grows with the distinct words of the
+corpus; words that share an id divide its probability by how often each of them was counted.
+Training and scoring are plain numpy.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +21,21 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tesserae.llm.tables import map_texts
+from tesserae.llm.tables import cut_lineage, map_texts
 
-CLASSES = 32  # classes of words, and words in each
+CLASSES = 32  # classes of ids, and ids in each, of a small corpus
 SIDE = 2
 WIDTH = 16
 _MEMO = 200_000
-_SHAPES = {"words": (CLASSES * CLASSES + 1, WIDTH), "sides": (2 * SIDE, WIDTH, WIDTH), "bias": (WIDTH,),
-           "classes": (WIDTH + 1, CLASSES), "members": (CLASSES, WIDTH + 1, CLASSES)}
+_LISTED = 100_000  # words whose counts every task holds; those of all others are joined
+
+
+def _shapes(classes: int) -> dict[str, tuple[int, ...]]:
+    return {"words": (classes * classes + 1, WIDTH), "sides": (2 * SIDE, WIDTH, WIDTH), "bias": (WIDTH,),
+            "classes": (WIDTH + 1, classes), "members": (classes, WIDTH + 1, classes)}
+
+
+_SHAPES = _shapes(CLASSES)
 
 
 def tokens(text: str) -> list[str]:
@@ -53,44 +63,63 @@ def _rows(totals: Counter) -> pa.RecordBatch:
                                       names=["word", "n"])
 
 
+def _bucket(word: str, buckets: int) -> int:
+    """The same as ``pmod(xxhash64(word), buckets)`` in Spark."""
+    value = xxhash.xxh64_intdigest(word, 42)
+    return (value - (value >> 63 << 64)) % buckets
+
+
 class Vocabulary(dict):
-    """Ids of words: frequent ones have their own, all others share ids by a hash."""
+    """Ids of words: frequent ones have their own, all others share ids by a hash.
+
+    ``shares`` has the log of a word's part in the count of its id for the words listed, which is 0
+    for words with an id of their own; ``totals`` has the counts of the shared ids.
+    """
 
-    def __init__(self, words: list[str]):
+    def __init__(self, words: list[str], classes: int, shares: dict[str, float], totals: np.ndarray):
         super().__init__({w: i for i, w in enumerate(words)})
-        self.own, self.words = len(words), words
-        self.shared = CLASSES * CLASSES - self.own
+        self.own, self.words, self.classes, self.shares, self.totals = len(words), words, classes, shares, totals
 
     def __reduce__(self):
-        return Vocabulary, (self.words,)
+        return Vocabulary, (self.words, self.classes, self.shares, self.totals)
 
     def __missing__(self, word: str) -> int:
-        if len(self) > _MEMO:
+        if len(self) > self.own + _MEMO:
             self.clear()
             self.update({w: i for i, w in enumerate(self.words)})
-        self[word] = i = self.own + xxhash.xxh3_64_intdigest(word) % self.shared
+        self[word] = i = self.own + _bucket(word, len(self.totals))
         return i
 
+    def share(self, words: list[str]) -> tuple[float, list[str]]:
+        """Sum of the log shares of ``words``, and those whose own log count is still to be added."""
+        logs = list(map(self.shares.get, words))
+        unlisted = [w for w, x in zip(words, logs) if x is None]
+        known = sum(x for x in logs if x) if unlisted else sum(logs)
+        return known - sum(log(self.totals[self[w] - self.own]) for w in unlisted), unlisted
+
 
 @dataclass
 class Network:
-    """Weights of the window network; ``weights`` has the arrays named in ``_SHAPES``."""
+    """Weights of the window network; ``weights`` has the arrays named in ``_shapes``."""
 
     weights: dict[str, np.ndarray]
 
+    @property
+    def classes(self) -> int:
+        return len(self.weights["members"])
+
     @classmethod
-    def fresh(cls, seed: int = 5) -> Network:
+    def fresh(cls, classes: int = CLASSES, seed: int = 5) -> Network:
         rng = np.random.default_rng(seed)
         return cls({k: (rng.standard_normal(s) * (0 if k in ("bias", "classes", "members") else 0.2)).astype(np.float32)
-                    for k, s in _SHAPES.items()})
+                    for k, s in _shapes(classes).items()})
 
     @staticmethod
-    def windows(ids: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+    def windows(ids: np.ndarray, breaks: np.ndarray, border: int = CLASSES * CLASSES) -> np.ndarray:
         """The ids around each position; ``breaks`` are the lengths of the documents in ``ids``.
 
-        Beyond a document's ends stands the border id.
+        Beyond a document's ends stands the id ``border``.
         """
-        border = CLASSES * CLASSES
         at = np.arange(len(ids)) + np.repeat(np.arange(len(breaks)), breaks) * SIDE + SIDE
         padded = np.full(len(ids) + SIDE * (len(breaks) + 1), border)
         padded[at] = ids
@@ -103,84 +132,113 @@ class Network:
         return seen, np.concatenate([hidden, np.ones((len(hidden), 1), np.float32)], axis=1)
 
     def log_probabilities(self, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """Log-probability of each word given the words around it."""
+        """Log-probability of each id given the ids around it."""
         w = self.weights
-        kind, member = np.divmod(ids, CLASSES)
+        kind, member = np.divmod(ids, self.classes)
         _, hidden = self._hidden(around)
-        out = _log_softmax(hidden @ w["classes"])[np.arange(len(ids)), kind]
+        out = _log_chance(hidden @ w["classes"], kind)
         for c, rows in _by_class(kind):
-            out[rows] += _log_softmax(hidden[rows] @ w["members"][c])[np.arange(len(rows)), member[rows]]
+            out[rows] += _log_chance(hidden[rows] @ w["members"][c], member[rows])
         return out
 
     def learn(self, ids: np.ndarray, around: np.ndarray, rate: float) -> None:
         """One step of gradient descent on a batch of masked words."""
         w, n = self.weights, len(ids)
-        kind, member = np.divmod(ids, CLASSES)
+        kind, member = np.divmod(ids, self.classes)
         seen, hidden = self._hidden(around)
-        error = np.exp(_log_softmax(hidden @ w["classes"]))
+        error = _chances(hidden @ w["classes"])
         error[np.arange(n), kind] -= 1
         back = error @ w["classes"].T
         step = {"classes": hidden.T @ error}
         for c, rows in _by_class(kind):
-            inner = np.exp(_log_softmax(hidden[rows] @ w["members"][c]))
+            inside = hidden[rows]
+            inner = _chances(inside @ w["members"][c])
             inner[np.arange(len(rows)), member[rows]] -= 1
             back[rows] += inner @ w["members"][c].T
-            w["members"][c] -= rate / np.sqrt(len(rows) * n / CLASSES + 1) * (hidden[rows].T @ inner)
+            w["members"][c] -= rate / np.sqrt(len(rows) * n / self.classes + 1) * (inside.T @ inner)
         back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
         sides = w["sides"].reshape(-1, WIDTH)
         to_words = (back @ sides.T).reshape(seen.shape)
         w["classes"] -= rate / n * step["classes"]
         sides -= rate / n * (seen.reshape(n, -1).T @ back)
         w["bias"] -= rate / n * back.sum(axis=0)
-        flat = np.bincount((around[..., None] * WIDTH + np.arange(WIDTH)).ravel(), to_words.ravel(),
-                           minlength=w["words"].size).reshape(w["words"].shape)
-        w["words"] -= (rate / np.sqrt(n) * flat / np.sqrt(np.bincount(around.ravel(), minlength=len(flat)) + 1)[:, None]
-                       ).astype(np.float32)
+        used, at, times = np.unique(around, return_inverse=True, return_counts=True)
+        flat = np.bincount((at.reshape(around.shape)[..., None] * WIDTH + np.arange(WIDTH)).ravel(), to_words.ravel(),
+                           minlength=len(used) * WIDTH).reshape(-1, WIDTH)
+        w["words"][used] -= (rate / np.sqrt(n) * flat / np.sqrt(times + 1)[:, None]).astype(np.float32)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.weights[k].ravel() for k in _SHAPES])
 
     @classmethod
-    def from_flat(cls, flat: np.ndarray) -> Network:
+    def from_flat(cls, flat: np.ndarray, classes: int = CLASSES) -> Network:
         weights, at = {}, 0
-        for k, shape in _SHAPES.items():
+        for k, shape in _shapes(classes).items():
             size = int(np.prod(shape))
             weights[k] = flat[at:at + size].reshape(shape).astype(np.float32)
             at += size
         return cls(weights)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _chances(x: np.ndarray) -> np.ndarray:
+    """Softmax of each row, in place."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
+def _log_chance(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the softmax of each row at its ``chosen`` column; ``x`` is overwritten."""
+    x -= x.max(axis=1, keepdims=True)
+    picked = x[np.arange(len(x)), chosen]
+    return picked - np.log(np.exp(x, out=x).sum(axis=1))
 
 
 def _by_class(kind: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(kind, kind="stable")
-    ends = np.cumsum(np.bincount(kind, minlength=CLASSES))
+    ends = np.cumsum(np.bincount(kind))
     for c, (a, b) in enumerate(zip([0, *ends], ends)):
         if b > a:
             yield c, order[a:b]
 
 
-def vocabulary(documents: DataFrame, text: str = "text") -> Vocabulary:
-    """The most frequent words of the corpus; a quarter of the ids is left for all others."""
-    top = word_counts(documents, text).orderBy(F.desc("n"), "word").limit(CLASSES * CLASSES * 3 // 4)
-    return Vocabulary([r["word"] for r in top.collect()])
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    """Ids for the words of ``counts``; the most frequent words have three quarters of them for their own.
 
-
-def train(documents: DataFrame, text: str = "text", passes: int = 1, masked: float = 0.12, batch: int = 2048,
-          rate: float = 1.0) -> tuple[Vocabulary, Network]:
-    """Train on all documents, in ``passes`` over the corpus.
+    There are about 16 ids per square root of the distinct words, so that the ids follow the corpus
+    and each keeps enough occurrences to learn from.
+    """
+    classes = max(CLASSES, ceil(4 * counts.count() ** 0.25))
+    own = classes * classes * 3 // 4
+    top = counts.orderBy(F.desc("n"), "word").limit(max(own, _LISTED)).toPandas()
+    words, times = top["word"].tolist(), top["n"].tolist()
+    own = min(own, len(words))
+    totals = np.zeros(classes * classes - own, np.int64)
+    bucket = F.pmod(F.xxhash64("word"), F.lit(len(totals)))
+    for r in counts.groupBy(bucket.alias("i")).agg(F.sum("n").alias("n")).collect():
+        totals[r["i"]] = r["n"]
+    for w, n in zip(words[:own], times):
+        totals[_bucket(w, len(totals))] -= n
+    totals = np.maximum(totals, 1)  # ids that only new words will have
+    shares = dict.fromkeys(words[:own], 0.0)
+    shares |= {w: log(n / totals[_bucket(w, len(totals))]) for w, n in zip(words[own:], times[own:])}
+    return Vocabulary(words[:own], classes, shares, totals)
+
+
+def train(documents: DataFrame, text: str = "text", passes: int = 1, masked: float = 1.0, batch: int = 2048,
+          rate: float = 1.0) -> tuple[Vocabulary, Network, DataFrame]:
+    """Train on all documents, in ``passes`` over the corpus; also returns the written counts of all words.
 
     In each pass every task starts from the same weights and masks a share of ``masked`` of the
-    words of each of its documents, others each time; it learns to predict those from both
-    sides.  The tasks' weights are then averaged by how many words each has learned from.  They
+    words of its documents, each by itself and in random order; it learns to predict those from
+    both sides.  The tasks' weights are then averaged by how many words each has learned from.  They
     are summed in the shuffle, so the driver only receives one set.
     """
-    known = vocabulary(documents, text)
+    counts = cut_lineage(word_counts(documents, text))
+    known = vocabulary(counts)
     context = documents.sparkSession.sparkContext
-    network = Network.fresh()
+    network = Network.fresh(known.classes)
     for turn in range(passes):
         shared = context.broadcast((known, network))
 
@@ -191,7 +249,7 @@ def train(documents: DataFrame, text: str = "text", passes: int = 1, masked: flo
             for chunk in batches:
                 found = [tokens(t or "") for t in chunk.column(0).to_pylist()]
                 for ids, breaks in _chunks(found, ids_of, 1 << 17):
-                    around = Network.windows(ids, breaks)
+                    around = Network.windows(ids, breaks, ids_of.classes ** 2)
                     chosen = rng.permutation(len(ids))[:max(1, int(len(ids) * masked))]
                     for at in range(0, len(chosen), batch):
                         rows = chosen[at:at + batch]
@@ -205,9 +263,9 @@ def train(documents: DataFrame, text: str = "text", passes: int = 1, masked: flo
         summed = documents.select(text).mapInArrow(learn, "i long, w double, n long").groupBy("i").agg(
             (F.sum("w") / F.sum("n")).alias("w")).toPandas()
         if len(summed):
-            network = Network.from_flat(summed.sort_values("i")["w"].to_numpy())
+            network = Network.from_flat(summed.sort_values("i")["w"].to_numpy(), known.classes)
         shared.destroy()
-    return known, network
+    return known, network, counts
 
 
 def _chunks(found: list[list[str]], ids_of: Vocabulary, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -223,37 +281,47 @@ def _chunks(found: list[list[str]], ids_of: Vocabulary, size: int) -> Iterator[t
         yield np.array(held), np.array(breaks)
 
 
-def score_documents(documents: DataFrame, model: tuple[Vocabulary, Network] | None = None, key: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+def score_documents(documents: DataFrame, model: tuple[Vocabulary, Network, DataFrame] | None = None,
+                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_words, log_likelihood, per_word)`` per row.
 
     ``log_likelihood`` is the sum over all words of the text, ``per_word`` its mean.  Null texts and
-    texts without words have a sum of 0 and no mean; repeated rows give repeated rows.
+    texts without words have a sum of 0 and no mean; repeated rows give repeated rows.  A word the
+    model has not counted is scored as one that was counted once.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model or train(documents, text))
+    known, net, counts = model or train(documents, text)
+    shared = documents.sparkSession.sparkContext.broadcast((known, net))
 
     def make():
         ids_of, network = shared.value
 
         def step(keys, texts):
+            found = [tokens(t) for t in texts]
             sizes, sums = [], []
-            for ids, breaks in _chunks([tokens(t) for t in texts], ids_of, 1 << 16):
+            for ids, breaks in _chunks(found, ids_of, 1 << 16):
                 logs = np.concatenate([[0.0], np.cumsum(_scores(network, ids, breaks), dtype=float)])
                 ends = np.cumsum(breaks)
                 sizes += breaks.tolist()
                 sums += (logs[ends] - logs[ends - breaks]).tolist()
             missing = len(keys) - len(sizes)  # texts without words at the end of the batch
             sizes, sums = sizes + [0] * missing, sums + [0.0] * missing
-            return {"k": keys, "n_words": sizes, "log_likelihood": sums,
-                    "per_word": [s / n if n else None for s, n in zip(sums, sizes)]}
+            shares = [ids_of.share(words) for words in found]
+            return {"k": keys, "n_words": sizes, "part": [s + x for s, (x, _) in zip(sums, shares)],
+                    "unlisted": [words for _, words in shares]}
         return step
 
     kind = documents.select(key).schema[0].dataType.simpleString()
-    schema = f"k {kind}, n_words long, log_likelihood double, per_word double"
-    return map_texts(documents, key, text, schema, make).withColumnRenamed("k", key)
-
-
-def _scores(network: Network, ids: np.ndarray, breaks: np.ndarray, rows: int = 8192) -> np.ndarray:
-    around = Network.windows(ids, breaks)
+    schema = f"k {kind}, n_words long, part double, unlisted array<string>"
+    scored = cut_lineage(map_texts(documents, key, text, schema, make).withColumn("row", F.monotonically_increasing_id()))
+    rare = scored.select("row", F.explode("unlisted").alias("word")).join(counts, "word", "left")
+    rare = rare.groupBy("row").agg(F.sum(F.log(F.coalesce("n", F.lit(1)))).alias("rest"))
+    total = F.col("part") + F.coalesce("rest", F.lit(0.0))
+    return scored.join(rare, "row", "left").select(
+        F.col("k").alias(key), "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word"))
+
+
+def _scores(network: Network, ids: np.ndarray, breaks: np.ndarray, rows: int = 16384) -> np.ndarray:
+    around = Network.windows(ids, breaks, network.classes ** 2)
     return np.concatenate([network.log_probabilities(ids[a:a + rows], around[a:a + rows])
                            for a in range(0, len(ids), rows)])

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tesserae.llm import masked_lm
 
@@ -45,3 +46,28 @@ def test_windows_stop_at_document_borders():
 
 def test_empty_table(docs):
     assert masked_lm.score_documents(docs([])).count() == 0
+
+
+@pytest.mark.parametrize("listed", [100_000, 1_000])
+def test_rare_and_unknown_words_score_below_common_ones(docs, monkeypatch, listed):
+    monkeypatch.setattr(masked_lm, "_LISTED", listed)
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(30_000)]
+    weights = [1 / (i + 1) for i in range(len(words))]
+    texts = [" ".join(rng.choices(words, weights, k=400)) for _ in range(300)]
+    model = masked_lm.train(docs(list(enumerate(texts))))
+    counts = {r["word"]: r["n"] for r in model[2].collect()}
+    once = [w for w, n in counts.items() if n == 1]
+    rows = docs([(0, " ".join(words[40:60])), (1, " ".join(once[:20])), (2, " ".join(f"new{i}" for i in range(20)))])
+    common, rare, new = (r["per_word"] for r in masked_lm.score_documents(rows, model).orderBy("doc_id").collect())
+    assert common > rare + 2 and common > new + 2
+
+
+def test_words_of_a_shared_id_divide_its_probability(docs):
+    text = " ".join(f"w{i} " * (1 + i % 3) for i in range(9_000))
+    known, _, counts = masked_lm.train(docs([(0, text)]))
+    assert known.classes > masked_lm.CLASSES
+    parts = {}
+    for r in counts.collect():
+        parts[known[r["word"]]] = parts.get(known[r["word"]], 0) + np.exp(known.shares[r["word"]])
+    assert np.allclose(list(parts.values()), 1)
