@@ -228,13 +228,13 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     parts = parts.withColumnRenamed("node", "id").withColumnRenamed("component", "part").join(sizes, "id")
     cells = parts.groupBy("part").agg(F.ceil(F.sum("n") / F.lit(cell_shingles)).cast("int").alias("cells"))
     parts = cut_lineage(parts.join(cells, "part").select(
-        "id", "part", "cells", F.pmod(F.xxhash64("id"), "cells").cast("int").alias("cell")))
+        "id", "part", "n", "cells", F.pmod(F.xxhash64("id"), "cells").cast("int").alias("cell")))
 
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.length("text") > 0)
     # every document is new to its own cell: the label is its position there
     found = texts.join(broadcast_if_small(parts), "id").withColumn("label", F.monotonically_increasing_id())
     links = cut_lineage(_links(found.select("part", "cell", "id", "label", "text"), "text"))
-    links = _across_cells(texts, parts, links)
+    links = _across_cells(texts, parts, links, cell_shingles)
 
     joined = connected_components(links)
     leaders = chosen.join(joined.withColumnRenamed("node", "leader"), "leader", "left").select(
@@ -243,31 +243,44 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     return out.select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _across_cells(texts: DataFrame, parts: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the links between cells of candidate groups that fill more than one."""
+def _across_cells(texts: DataFrame, parts: DataFrame, links: DataFrame, cell_shingles: int) -> DataFrame:
+    """Add the links between cells of candidate groups that fill more than one.
+
+    First, one document of each connected part of a cell meets those of other cells.  They are dealt
+    to as many new cells as their shingles need, again and anew while that merges at least a tenth
+    of the parts.  Then cells that still hold different parts meet in pairs, which leaves no pair out.
+    """
     wide = parts.where("cells > 1")
     if wide.isEmpty():
         return links
-    for leaders_only in (True, False):
+
+    def add(pairs: DataFrame) -> DataFrame:
+        met = texts.join(pairs, "id").withColumn("label", F.xxhash64("root"))
+        return cut_lineage(links.unionByName(_links(met.select("part", "cell", "id", "label", "text"), "text")))
+
+    before, all_met, turn = None, False, 0
+    while True:
         known = connected_components(links)
         named = wide.join(known.withColumnRenamed("node", "id"), "id", "left")
         named = cut_lineage(named.withColumn("root", F.coalesce("component", "id")).drop("component"))
-        if leaders_only:
-            # one document of each connected part of a cell meets those of the other cells
-            first = named.groupBy("part", "cell", "root").agg(F.min("id").alias("id"))
-            pairs = first.select("part", F.lit(0).alias("cell"), "root", "id")
-        else:
-            # only cells that hold different connected parts meet, each pair once
-            cell = named.groupBy("part", "cell").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
-            other = cell.select("part", *[F.col(c).alias(f"{c}2") for c in ("cell", "lo", "hi")])
-            meet = cell.join(other, "part").where("cell < cell2 and (lo <> hi or lo2 <> hi2 or lo <> lo2)")
-            meet = meet.select("part", F.array("cell", "cell2").alias("both"))
-            meet = meet.select("part", F.explode("both").alias("cell"), F.hash("both").alias("pair"), "both")
-            pairs = named.join(meet, ["part", "cell"]).select(
-                "part", F.concat_ws("-", "both").alias("cell"), "root", "id")
-        met = texts.join(pairs, "id").withColumn("label", F.xxhash64("root"))
-        links = cut_lineage(links.unionByName(_links(met.select("part", "cell", "id", "label", "text"), "text")))
-    return links
+        left = named.select("root").distinct().count()
+        if all_met or (before is not None and 10 * left > 9 * before):
+            break
+        before, turn = left, turn + 1
+        first = named.groupBy("part", "cell", "root").agg(F.min(F.struct("id", "n")).alias("one"))
+        first = first.select("part", "root", "one.id", "one.n")
+        need = cut_lineage(first.groupBy("part").agg(F.ceil(F.sum("n") / F.lit(cell_shingles)).cast("int").alias("need")))
+        all_met = need.where("need > 1").isEmpty()
+        cell = F.pmod(F.xxhash64("id", F.lit(turn)), "need").cast("int").alias("cell")
+        links = add(first.join(need, "part").select("part", cell, "root", "id"))
+
+    # only cells that hold different connected parts meet, each pair once
+    cell = named.groupBy("part", "cell").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
+    other = cell.select("part", *[F.col(c).alias(f"{c}2") for c in ("cell", "lo", "hi")])
+    meet = cell.join(other, "part").where("cell < cell2 and (lo <> hi or lo2 <> hi2 or lo <> lo2)")
+    meet = meet.select("part", F.array("cell", "cell2").alias("both"))
+    meet = meet.select("part", F.explode("both").alias("cell"), F.hash("both").alias("pair"), "both")
+    return add(named.join(meet, ["part", "cell"]).select("part", F.concat_ws("-", "both").alias("cell"), "root", "id"))
 
 
 def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -53,6 +53,23 @@ def test_groups(docs, cell):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in out.collect()} == _want(rows)
 
 
+def test_documents_that_share_a_passage_do_not_meet_in_one_cell(docs, monkeypatch):
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(4000)]
+    shared = " ".join(rng.choices(vocabulary, k=70))
+    rows = [(i, shared + " " + " ".join(rng.choices(vocabulary, k=30))) for i in range(80)]
+    largest, links = [], jaccard_join._links
+
+    def counted(members, text):
+        largest.append(max((r["count"] for r in members.groupBy("part", "cell").count().collect()), default=0))
+        return links(members, text)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    out = jaccard_join.similar_groups(docs(rows), cell_shingles=800)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in out.collect()} == _want(rows)
+    assert len(largest) > 1 and max(largest) < 40
+
+
 def test_one_of_each_group_stays(docs):
     text = " ".join(f"w{i}" for i in range(50))
     rows = docs([(3, text), (1, text.upper()), (2, "alone"), (2, "alone"), (4, None), (5, None), (None, "x")])
