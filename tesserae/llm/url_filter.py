@@ -61,7 +61,7 @@ def address(url: Column) -> Column:
 
 
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``(a, b)``: addresses that a page's canonical link or immediate redirect calls the same."""
+    """``(a, b)``: whole addresses that a page's canonical link or immediate redirect calls the same."""
     tag = F.regexp_extract_all(F.col(html), F.lit(r"(?is)(<(?:link|meta)\b[^>]*>)"), F.lit(1))
     tags = pages.where(F.col(url).contains("://") & F.lower(html).rlike("canonical|http-equiv")).select(
         F.col(url).alias("url"), F.explode(tag).alias("tag"))
@@ -70,7 +70,7 @@ def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
     moved = F.when(F.col("tag").rlike(r"""(?i)\bhttp-equiv\s*=\s*["']?refresh\b"""),
                    F.regexp_extract("tag", r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1))
     links = tags.select("url", F.coalesce(canonical, moved).alias("to")).where("to <> ''")
-    return links.select(address(F.col("url")).alias("a"), address(_absolute(F.col("to"), F.col("url"))).alias("b"))
+    return links.select(F.col("url").alias("a"), _absolute(F.col("to"), F.col("url")).alias("b"))
 
 
 def judge(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = None, key: str = "page_id",
@@ -79,16 +79,21 @@ def judge(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = Non
 
     ``redirects`` may add observed redirects as ``(from_url, to_url)``.  A page's own rule decides;
     else any allowed alias allows it, any blocked alias blocks it, and without either it is
-    allowed.  Aliases count whether or not they are pages themselves.  Null addresses and those
-    without ``://`` have an empty host and path and no aliases; repeated rows are judged alike.
+    allowed.  Aliases count whether or not they are pages themselves, and rules see their whole
+    address.  Null addresses and those without ``://`` have an empty host and path and no aliases;
+    repeated rows are judged alike.
     """
     links = alias_links(pages, url, html)
     if redirects is not None:
-        links = links.unionByName(redirects.select(address(F.col("from_url")).alias("a"), address(F.col("to_url")).alias("b")))
-    alias = cut_lineage(connected_components(links.where("a <> b and a <> '' and b <> ''")))
-    # an alias without scheme is "host/path?query"; its rule is found as for a page
-    full = F.concat(F.lit("http://"), F.col("node"))
-    ruled = alias.select("node", "component", matching_rule(host(full), path(full), rules)["verdict"].alias("verdict"))
+        links = links.unionByName(redirects.select(F.col("from_url").alias("a"), F.col("to_url").alias("b")))
+    links = cut_lineage(links.where("a <> b"))
+    keys = links.select(address(F.col("a")).alias("a"), address(F.col("b")).alias("b"))
+    alias = cut_lineage(connected_components(keys.where("a <> '' and b <> ''")))
+    # the key of an alias lacks its closing slash, which rules may ask for
+    ends = links.select(F.explode(F.array("a", "b")).alias("url"))
+    fits = matching_rule(host(F.col("url")), path(F.col("url")), rules)["verdict"]
+    ends = ends.select(address(F.col("url")).alias("node"), fits.alias("verdict")).distinct()
+    ruled = alias.join(ends, "node")
     decided = ruled.groupBy("component").agg(F.min("verdict").alias("carried"))  # "allow" sorts first
     carried = alias.join(decided, "component").where("carried is not null").select("node", "carried")
 

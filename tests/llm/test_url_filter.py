@@ -36,6 +36,16 @@ def test_rules_and_aliases(spark):
     assert url_filter.judge(spark.createDataFrame([], PAGES), RULES).count() == 0
 
 
+def test_rules_see_the_closing_slash_of_aliases(spark):
+    canonical = '<link rel="canonical" href="{}">'.format
+    pages = spark.createDataFrame([
+        (1, "http://mirror.io/1", canonical("https://spam.net/")), (2, "http://mirror.io/2", canonical("http://good.net/en/")),
+        (3, "http://mirror.io/3", '<meta http-equiv="refresh" content="0; url=https://junk.net/">'),
+        (4, "http://spam.net", canonical("http://spam.net/"))], PAGES)
+    out = {r["page_id"]: r["verdict"] for r in url_filter.judge(pages, RULES).collect()}
+    assert out == {1: "block", 2: "allow", 3: "block", 4: "block"}
+
+
 @pytest.mark.parametrize("edges, want", [
     ([(i, i + 1) for i in range(30)], {i: 0 for i in range(31)}),
     ([(9, i) for i in range(8)] + [(20, 21), (5, 5), (33, 33), (None, 4)], {i: 0 for i in [*range(8), 9]} | {20: 20, 21: 20, 33: 33}),
