@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesserae.llm import (bpe, html_content, jaccard_join, masked_lm, metric_join, mixing, secrets, topk, toxicity,
-                          url_filter)
+from tesserae.llm import (bpe, filter_audit, html_content, jaccard_join, masked_lm, metric_join, mixing, secrets,
+                          token_counts, topk, toxicity, url_filter)
 from tesserae.llm.tables import read
 
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
              ("allow", "org", "/fr/")]
 TOXIC_SCORE = 0.7
+CONTEXT_TOKENS = 1024
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +94,14 @@ def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equally labelled vectors that links of cosine 0.93 or more connect."""
     found = metric_join.cosine_groups(read(spark, data_dir, "embeddings"), 0.93)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
+    counted = token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer_file())
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes per source, in every order of the filters."""
+    return filter_audit.audit(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
