@@ -13,6 +13,7 @@ from tesserae.operators import gem as GM
 from tesserae.operators import matrix as MX
 from tesserae.operators import reads as RD
 from tesserae.operators import saturation as ST
+from tesserae.sources import bam as BM
 from tesserae.sources import tables as TB
 
 
@@ -25,6 +26,16 @@ def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return RD.read_calls(_classified(spark, data_dir))
 
 
+def bam_scan(spark: SparkSession, data_dir: str, split_bytes: int = BM.SPLIT_BYTES) -> DataFrame:
+    """Alignment rows of the chips' binary alignment files, scanned in splits of ``split_bytes``."""
+    return BM.scan_chunks(TB.bam_chunks(spark, data_dir), split_bytes)
+
+
+def bam_read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_calls`` straight from the binary alignment files; ``aln_id`` is the record's offset in its file."""
+    return RD.read_calls(RD.classify_reads(BM.as_alignments(bam_scan(spark, data_dir)), TB.annotation(spark, data_dir)))
+
+
 def read_calls_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``read_calls`` with the specification's block and boundary rules."""
     return RD.read_calls(_classified(spark, data_dir, strict=True))

@@ -58,6 +58,13 @@ GEM_SPOTS = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+BAM_CHUNKS = T.StructType([
+    T.StructField("chunk_id", T.LongType()),
+    T.StructField("sample", T.StringType()),
+    T.StructField("file_offset", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 BLOCK = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 BLOCKS = T.ArrayType(BLOCK)
 
@@ -81,4 +88,5 @@ TABLES = {
     "sections": SECTIONS,
     "tissue_mask": TISSUE_MASK,
     "gem_spots": GEM_SPOTS,
+    "bam_chunks": BAM_CHUNKS,
 }

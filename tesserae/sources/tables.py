@@ -51,3 +51,7 @@ def tissue_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gem_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gem_spots")
+
+
+def bam_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bam_chunks")
