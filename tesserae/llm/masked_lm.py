@@ -27,6 +27,8 @@ CLASSES = 32  # classes of ids, and ids in each, of a small corpus
 SIDE = 2
 WIDTH = 16
 _MEMO = 200_000
+_ROWS = 2048  # words whose chances are worked on at once, so that they stay in the processor's cache
+_BLOCK = 1 << 16  # weights that are sent and added up at once
 _LISTED = 100_000  # words whose counts every task holds; those of all others are joined
 
 
@@ -142,30 +144,42 @@ class Network:
         return out
 
     def learn(self, ids: np.ndarray, around: np.ndarray, rate: float) -> None:
-        """One step of gradient descent on a batch of masked words."""
+        """One step of gradient descent on a batch of masked words, which is sorted by class first."""
         w, n = self.weights, len(ids)
-        kind, member = np.divmod(ids, self.classes)
+        order = np.argsort(ids)
+        around = around[order]
+        kind, member = np.divmod(ids[order], self.classes)
         seen, hidden = self._hidden(around)
-        error = _chances(hidden @ w["classes"])
-        error[np.arange(n), kind] -= 1
-        back = error @ w["classes"].T
-        step = {"classes": hidden.T @ error}
-        for c, rows in _by_class(kind):
-            inside = hidden[rows]
-            inner = _chances(inside @ w["members"][c])
-            inner[np.arange(len(rows)), member[rows]] -= 1
-            back[rows] += inner @ w["members"][c].T
-            w["members"][c] -= rate / np.sqrt(len(rows) * n / self.classes + 1) * (inside.T @ inner)
+        back = np.empty_like(hidden)
+        step = np.zeros_like(w["classes"])
+        for at in range(0, n, _ROWS):
+            rows = slice(at, at + _ROWS)
+            error = _chances(hidden[rows] @ w["classes"])
+            error[np.arange(len(error)), kind[rows]] -= 1
+            back[rows] = error @ w["classes"].T
+            step += hidden[rows].T @ error
+        ends = np.searchsorted(kind, np.arange(self.classes + 1))
+        for c in np.flatnonzero(np.diff(ends)).tolist():
+            change = 0
+            for at in range(ends[c], ends[c + 1], _ROWS):
+                rows = slice(at, min(at + _ROWS, ends[c + 1]))
+                inner = _chances(hidden[rows] @ w["members"][c])
+                inner[np.arange(len(inner)), member[rows]] -= 1
+                back[rows] += inner @ w["members"][c].T
+                change += hidden[rows].T @ inner
+            w["members"][c] -= rate / np.sqrt((ends[c + 1] - ends[c]) * n / self.classes + 1) * change
         back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
         sides = w["sides"].reshape(-1, WIDTH)
-        to_words = (back @ sides.T).reshape(seen.shape)
-        w["classes"] -= rate / n * step["classes"]
+        to_words = (back @ sides.T).reshape(-1, WIDTH)
+        w["classes"] -= rate / n * step
         sides -= rate / n * (seen.reshape(n, -1).T @ back)
         w["bias"] -= rate / n * back.sum(axis=0)
-        used, at, times = np.unique(around, return_inverse=True, return_counts=True)
-        flat = np.bincount((at.reshape(around.shape)[..., None] * WIDTH + np.arange(WIDTH)).ravel(), to_words.ravel(),
-                           minlength=len(used) * WIDTH).reshape(-1, WIDTH)
-        w["words"][used] -= (rate / np.sqrt(n) * flat / np.sqrt(times + 1)[:, None]).astype(np.float32)
+        around = around.ravel()
+        order = np.argsort(around)
+        first = np.flatnonzero(np.diff(around[order], prepend=-1))
+        times = np.diff(first, append=len(around))
+        w["words"][around[order[first]]] -= (rate / np.sqrt(n * (times + 1.0)))[:, None].astype(np.float32) * \
+            np.add.reduceat(to_words[order], first)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.weights[k].ravel() for k in _SHAPES])

@@ -1,8 +1,8 @@
 """Token counts by a two-tier lookup inside the tasks.
 
 Every task sums up the token numbers of a text's words.  The numbers of words that are frequent in
-the corpus come from a small hash table that each executor gets; those of other words are encoded by
-the tokenizer once and remembered by the worker.  No word is ever shuffled: the frequent words are found
+the corpus come from a small hash table that each executor gets; other words are encoded once, by the
+tokenizer's rules, and remembered by the worker.  No word is ever shuffled: the frequent words are found
 with summaries of bounded size, one per task.
 """
 
@@ -16,9 +16,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from tesserae.llm.bpe import words_of
+from tesserae.llm.bpe import Merges, words_of
 from tesserae.llm.tables import map_texts
 
 #: Words of the table.  A word that makes up more than ``1 / TABLE_WORDS`` of all words is among them.
@@ -136,12 +135,10 @@ class LengthTable:
 
 
 class TokenCounter:
-    """Counts the tokens of texts: known words from memory, frequent ones from the table, others by the tokenizer."""
+    """Counts the tokens of texts: known words from memory, frequent ones from the table, others by merging."""
 
-    def __init__(self, table: LengthTable, tokenizer: str):
-        self.table = table
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+    def __init__(self, table: LengthTable, merges: Merges):
+        self.table, self.merges, self.special = table, merges, merges.special
         names = sorted(self.special, key=len, reverse=True)
         self.split = re.compile("(" + "|".join(map(re.escape, names)) + ")").split if names else None
         self.known: dict[str, int] = {}
@@ -159,21 +156,14 @@ class TokenCounter:
             self.known.clear()
             new = list(set().union(*split))
         lengths = self.table.look_up(new)
+        unseen = np.flatnonzero(lengths < 0)
+        lengths[unseen] = self.merges.merge_flat([new[i].encode() for i in unseen])[1]
         self.known.update(zip(new, lengths.tolist()))
-        for at in np.flatnonzero(lengths < 0).tolist():
-            self.known[new[at]] = len(self.tokenizer.encode(new[at], add_special_tokens=False))
+        self.known.update(dict.fromkeys(self.special, 1))
         known = self.known.__getitem__
         return [sum(map(known, words)) for words in split]
 
 
-def _plain_tokenizer(file: str) -> str:
-    """A byte-level tokenizer file's content, without truncation and padding."""
-    tokenizer = Tokenizer.from_file(file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer.to_str()
-
-
 def count_tokens(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
                  table_words: int = TABLE_WORDS) -> DataFrame:
     """``(key, n_bytes, n_tokens)`` per row: size in UTF-8 and number of tokens of the whole text.
@@ -182,11 +172,11 @@ def count_tokens(documents: DataFrame, tokenizer: str, key: str = "doc_id", text
     tokens in a text count as those tokens; no begin or end tokens are added.  A null or empty text has
     no tokens.  Rows with equal or null keys each get their own row.
     """
-    content = _plain_tokenizer(tokenizer)
-    encode = Tokenizer.from_str(content).encode
-    common = frequent_words(documents, text, table_words)
-    table = LengthTable(common, [len(encode(w, add_special_tokens=False)) for w in common])
-    shared = documents.sparkSession.sparkContext.broadcast((table, content))
+    merges = Merges(tokenizer)
+    merges.split_special = None  # tasks compile their own
+    common = [w for w in frequent_words(documents, text, table_words) if w not in merges.special]
+    table = LengthTable(common, merges.merge_flat([w.encode() for w in common])[1].tolist())
+    shared = documents.sparkSession.sparkContext.broadcast((table, merges))
 
     def make():
         counter = TokenCounter(*shared.value)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tesserae.llm import token_counts
+from tesserae.llm import bpe, token_counts
 
 ODD = ["", None, "<|endoftext|>a <|endoftext|>", "ſtraße ½ ² 一二 x²  a \n \t b", "\x1c\x1d a\x85b", "a" * 3000, "the the the " * 500,
        "  lead\n\n\n  trail   ", "don't I'll 'S 's", "🙂🙂 👨‍👩‍👧 é", "日本語 テスト 123٣ Ⅷ"]
@@ -35,7 +35,7 @@ def test_table_keeps_words_with_equal_hashes_apart(monkeypatch):
 
 def test_worker_forgets_words_when_it_knows_too_many(monkeypatch, tokenizer):
     monkeypatch.setattr(token_counts, "_REMEMBERED", 5)
-    counter = token_counts.TokenCounter(token_counts.LengthTable([], []), open(tokenizer, encoding="utf-8").read())
+    counter = token_counts.TokenCounter(token_counts.LengthTable([], []), bpe.Merges(tokenizer))
     library = Tokenizer.from_file(tokenizer)
     for text in ["a b c d", "e f a b", "one two three four five six seven", "a"]:
         assert counter.count([text]) == [len(library.encode(text).ids)]
