@@ -27,8 +27,9 @@ CLASSES = 32  # classes of ids, and ids in each, of a small corpus
 SIDE = 2
 WIDTH = 16
 _MEMO = 200_000
-_ROWS = 2048  # words whose chances are worked on at once, so that they stay in the processor's cache
-_BLOCK = 1 << 16  # weights that are sent and added up at once
+_ROWS = 1024  # words whose chances are worked on at once, so that they stay in the processor's cache
+_BLOCK = 1 << 14  # weights that are sent and averaged at once
+_GROUPS = 64
 _LISTED = 100_000  # words whose counts every task holds; those of all others are joined
 
 
@@ -129,45 +130,48 @@ class Network:
 
     def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         w = self.weights
-        seen = w["words"][around]
+        seen = w["words"].take(around, axis=0)  # much faster than an index
         hidden = np.tanh(seen.reshape(len(around), -1) @ w["sides"].reshape(-1, WIDTH) + w["bias"])
         return seen, np.concatenate([hidden, np.ones((len(hidden), 1), np.float32)], axis=1)
 
     def log_probabilities(self, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
         """Log-probability of each id given the ids around it."""
         w = self.weights
-        kind, member = np.divmod(ids, self.classes)
-        _, hidden = self._hidden(around)
-        out = _log_chance(hidden @ w["classes"], kind)
-        for c, rows in _by_class(kind):
-            out[rows] += _log_chance(hidden[rows] @ w["members"][c], member[rows])
+        order = np.argsort(ids)
+        kind, member = np.divmod(ids[order], self.classes)
+        hidden = self._hidden(around.take(order, axis=0))[1]
+        sorted_out = np.empty(len(ids), np.float32)
+        for rows in _blocks(0, len(ids)):
+            sorted_out[rows] = _log_chance(hidden[rows] @ w["classes"], kind[rows])
+        for c, a, b in _by_class(kind):
+            for rows in _blocks(a, b):
+                sorted_out[rows] += _log_chance(hidden[rows] @ w["members"][c], member[rows])
+        out = np.empty_like(sorted_out)
+        out[order] = sorted_out
         return out
 
     def learn(self, ids: np.ndarray, around: np.ndarray, rate: float) -> None:
         """One step of gradient descent on a batch of masked words, which is sorted by class first."""
         w, n = self.weights, len(ids)
         order = np.argsort(ids)
-        around = around[order]
+        around = around.take(order, axis=0)
         kind, member = np.divmod(ids[order], self.classes)
         seen, hidden = self._hidden(around)
         back = np.empty_like(hidden)
         step = np.zeros_like(w["classes"])
-        for at in range(0, n, _ROWS):
-            rows = slice(at, at + _ROWS)
+        for rows in _blocks(0, n):
             error = _chances(hidden[rows] @ w["classes"])
             error[np.arange(len(error)), kind[rows]] -= 1
             back[rows] = error @ w["classes"].T
             step += hidden[rows].T @ error
-        ends = np.searchsorted(kind, np.arange(self.classes + 1))
-        for c in np.flatnonzero(np.diff(ends)).tolist():
+        for c, a, b in _by_class(kind):
             change = 0
-            for at in range(ends[c], ends[c + 1], _ROWS):
-                rows = slice(at, min(at + _ROWS, ends[c + 1]))
+            for rows in _blocks(a, b):
                 inner = _chances(hidden[rows] @ w["members"][c])
                 inner[np.arange(len(inner)), member[rows]] -= 1
                 back[rows] += inner @ w["members"][c].T
                 change += hidden[rows].T @ inner
-            w["members"][c] -= rate / np.sqrt((ends[c + 1] - ends[c]) * n / self.classes + 1) * change
+            w["members"][c] -= rate / np.sqrt((b - a) * n / self.classes + 1) * change
         back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
         sides = w["sides"].reshape(-1, WIDTH)
         to_words = (back @ sides.T).reshape(-1, WIDTH)
@@ -179,7 +183,7 @@ class Network:
         first = np.flatnonzero(np.diff(around[order], prepend=-1))
         times = np.diff(first, append=len(around))
         w["words"][around[order[first]]] -= (rate / np.sqrt(n * (times + 1.0)))[:, None].astype(np.float32) * \
-            np.add.reduceat(to_words[order], first)
+            np.add.reduceat(to_words.take(order, axis=0), first)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.weights[k].ravel() for k in _SHAPES])
@@ -209,29 +213,32 @@ def _log_chance(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return picked - np.log(np.exp(x, out=x).sum(axis=1))
 
 
-def _by_class(kind: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(kind, kind="stable")
-    ends = np.cumsum(np.bincount(kind))
-    for c, (a, b) in enumerate(zip([0, *ends], ends)):
-        if b > a:
-            yield c, order[a:b]
+def _blocks(start: int, end: int) -> Iterator[slice]:
+    """The rows from ``start`` to ``end``, some at a time."""
+    return (slice(at, min(at + _ROWS, end)) for at in range(start, end, _ROWS))
+
+
+def _by_class(kind: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each class of the ascending ``kind`` with its first row and the one after its last."""
+    first = np.flatnonzero(np.diff(kind, prepend=-1))
+    return zip(kind[first].tolist(), first.tolist(), [*first[1:].tolist(), len(kind)])
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Ids for the words of ``counts``; the most frequent words have three quarters of them for their own.
 
-    There are about 16 ids per square root of the distinct words, so that the ids follow the corpus
+    There are about 9 ids per square root of the distinct words, so that the ids follow the corpus
     and each keeps enough occurrences to learn from.
     """
-    classes = max(CLASSES, ceil(4 * counts.count() ** 0.25))
+    classes = max(CLASSES, ceil(3 * counts.count() ** 0.25))
     own = classes * classes * 3 // 4
     top = counts.orderBy(F.desc("n"), "word").limit(max(own, _LISTED)).toPandas()
     words, times = top["word"].tolist(), top["n"].tolist()
     own = min(own, len(words))
     totals = np.zeros(classes * classes - own, np.int64)
     bucket = F.pmod(F.xxhash64("word"), F.lit(len(totals)))
-    for r in counts.groupBy(bucket.alias("i")).agg(F.sum("n").alias("n")).collect():
-        totals[r["i"]] = r["n"]
+    shared = counts.groupBy(bucket.alias("i")).agg(F.sum("n").alias("n")).toPandas()
+    totals[shared["i"]] = shared["n"]
     for w, n in zip(words[:own], times):
         totals[_bucket(w, len(totals))] -= n
     totals = np.maximum(totals, 1)  # ids that only new words will have
@@ -240,14 +247,14 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(words[:own], classes, shares, totals)
 
 
-def train(documents: DataFrame, text: str = "text", passes: int = 1, masked: float = 1.0, batch: int = 2048,
-          rate: float = 1.0) -> tuple[Vocabulary, Network, DataFrame]:
+def train(documents: DataFrame, text: str = "text", passes: int = 1, masked: float = 1.0, batch: int = 8192,
+          rate: float = 2.0) -> tuple[Vocabulary, Network, DataFrame]:
     """Train on all documents, in ``passes`` over the corpus; also returns the written counts of all words.
 
     In each pass every task starts from the same weights and masks a share of ``masked`` of the
     words of its documents, each by itself and in random order; it learns to predict those from
-    both sides.  The tasks' weights are then averaged by how many words each has learned from.  They
-    are summed in the shuffle, so the driver only receives one set.
+    both sides.  The tasks' weights are then averaged by how many words each has learned from: they are sent
+    in blocks, which a number of groups of tasks average first.  The driver only receives one set.
     """
     counts = cut_lineage(word_counts(documents, text))
     known = vocabulary(counts)
@@ -267,21 +274,42 @@ def train(documents: DataFrame, text: str = "text", passes: int = 1, masked: flo
                     chosen = rng.permutation(len(ids))[:max(1, int(len(ids) * masked))]
                     for at in range(0, len(chosen), batch):
                         rows = chosen[at:at + batch]
-                        own.learn(ids[rows], around[rows], rate / (1 + turn))
+                        own.learn(ids[rows], around.take(rows, axis=0), rate / (1 + turn))
                     seen += len(chosen)
             if seen:
-                flat = own.flat().astype(float) * seen
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat),
-                                                  pa.array(np.full(len(flat), seen))], names=["i", "w", "n"])
-
-        summed = documents.select(text).mapInArrow(learn, "i long, w double, n long").groupBy("i").agg(
-            (F.sum("w") / F.sum("n")).alias("w")).toPandas()
-        if len(summed):
-            network = Network.from_flat(summed.sort_values("i")["w"].to_numpy(), known.classes)
+                flat = own.flat()
+                yield _sums({i: (flat[at:at + _BLOCK], seen) for i, at in enumerate(range(0, len(flat), _BLOCK))})
+
+        sent = documents.select(text).mapInArrow(learn, _SUMS).withColumn("group", F.spark_partition_id() % _GROUPS)
+        groups = sent.repartition("i", "group").drop("group").mapInArrow(_average, _SUMS)
+        blocks = {r["i"]: r["w"] for r in groups.repartition("i").mapInArrow(_average, _SUMS).collect()}
+        if blocks:
+            flat = np.concatenate([np.frombuffer(blocks[i], np.float32) for i in sorted(blocks)])
+            network = Network.from_flat(flat, known.classes)
         shared.destroy()
     return known, network, counts
 
 
+_SUMS = "i long, w binary, n long"
+
+
+def _sums(blocks: dict[int, tuple[np.ndarray, int]]) -> pa.RecordBatch:
+    """Blocks of averaged weights, each with the number of words behind it."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(blocks, pa.int64()), pa.array([w.astype(np.float32).tobytes() for w, _ in blocks.values()], pa.binary()),
+         pa.array([n for _, n in blocks.values()], pa.int64())], names=["i", "w", "n"])
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average the blocks of a partition that have the same number, one after the other."""
+    blocks: dict[int, tuple[np.ndarray, int]] = {}
+    for batch in batches:
+        for i, w, n in zip(*(c.to_pylist() for c in batch.columns)):
+            mean, seen = blocks.get(i, (0.0, 0))
+            blocks[i] = mean + (np.frombuffer(w, np.float32) - mean) * (n / (seen + n)), seen + n
+    yield _sums(blocks)
+
+
 def _chunks(found: list[list[str]], ids_of: Vocabulary, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids and lengths of documents, several at a time, so that about ``size`` words are worked on at once."""
     held, breaks = [], []

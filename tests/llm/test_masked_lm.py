@@ -64,7 +64,7 @@ def test_rare_and_unknown_words_score_below_common_ones(docs, monkeypatch, liste
 
 
 def test_words_of_a_shared_id_divide_its_probability(docs):
-    text = " ".join(f"w{i} " * (1 + i % 3) for i in range(9_000))
+    text = " ".join(f"w{i} " * (1 + i % 3) for i in range(20_000))
     known, _, counts = masked_lm.train(docs([(0, text)]))
     assert known.classes > masked_lm.CLASSES
     parts = {}
