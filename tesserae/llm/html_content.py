@@ -1,9 +1,10 @@
 """Main text of web pages by wrapper induction.
 
 The pages of a host share a template.  Their DOM trees are aligned by simple tree matching and
-merged into one tree per host: a node whose text is the same wherever it occurs belongs to the
-template, a node whose text varies is a slot for content.  The wrapper of a host is the list of
-its template nodes; applied to a page it leaves the article.
+merged into one tree per host: a node that recurs with the same text on pages that differ belongs to the
+template, a node whose text varies or that only one page has is content.  The wrapper of a host is the
+tree of its recurring nodes; applied to a page it leaves the article.  Names of elements and classes that never hold an
+article's text, such as ``nav``, are left out before.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import html as entities
 import json
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 from tesserae.llm.tables import cut_lineage, free_name
 from tesserae.llm.url_filter import host
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TOKEN = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
+#: The rest of a tag; values in quotes may hold any character.
+_REST = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style title textarea noscript iframe template svg math select".split())
@@ -31,12 +34,19 @@ figure footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre
 th thead tr ul""".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
-#: Elements and words in class, id or role that never hold the article's own text.
+#: Elements that never hold the article's own text.
 _OUTSIDE = set("""head nav header footer aside form button script style title noscript iframe template svg math select
 textarea menu dialog object canvas""".split())
-_MARKS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer
-|side-?bar|widget\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?
-|replies|disqus|respond|login|search|pagination|pager|complementary|contentinfo|navigation)(?=$|[\s_-])""", re.I | re.X)
+#: Words in class, id or role that tell the same; the second kind only where a name begins with it.
+_MARKS = re.compile(r"""(?:^|[\s_-])(?:nav\w*|menu\w*|breadcrumbs?|header|footer|side-?bar|widget\w*|cookies?|consent|banner
+|popup|modal|newsletter|subscribe|comments?|disqus|pagination|pager|complementary|contentinfo|navigation)(?=$|[\s_-])
+|(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|notices?|share|sharing|social|related|replies|respond|login|search)(?=$|[\s_-])
+""", re.I | re.X)
+_INLINE = set("a abbr b big cite code del dfn em font i ins kbd label mark q s samp small span strong sub sup u var".split())
+#: Elements of running text: names do not mark them, and inside an article they are content even where they recur.
+_TEXT = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split()) | _INLINE
+#: Elements may lie this deep in each other; what is deeper counts as if it stood beside.
+_DEEPEST = 200
 
 
 class Node:
@@ -48,8 +58,8 @@ class Node:
         names = " ".join(filter(None, (g for m in _NAMES.findall(attributes) for g in m))) if attributes else ""
         self.tag = tag
         self.key = f"{tag}.{re.sub(r'[0-9]+', '', names)}" if names else tag
-        self.outside = tag in _OUTSIDE or bool(names and tag not in ("html", "body", "article", "main")
-                                               and _MARKS.search(names))
+        self.outside = tag in _OUTSIDE or bool(
+            names and tag not in _TEXT and tag not in ("html", "body", "article", "main") and _MARKS.search(names))
         self.parts: list[Node | str] = []
 
     def children(self) -> list[Node]:
@@ -57,59 +67,93 @@ class Node:
 
 
 def parse(page: str) -> Node:
-    """The element tree of a page, forgiving about missing and surplus end tags."""
+    """The element tree of a page, forgiving about missing and surplus end tags, in one pass."""
     root = Node("#page")
-    stack, at = [root], 0
-    while True:
-        m = _TOKEN.search(page, at)
-        between = page[at:m.start()] if m else page[at:]
-        if between:
-            stack[-1].parts.append(entities.unescape(between) if "&" in between else between)
-        if not m:
-            return root
-        at = m.end()
+    stack, at, text_from, opened = [root], 0, 0, Counter()
+    last, quotes = page.rfind(">"), True
+
+    def close(above: int) -> None:
+        for node in stack[above:]:
+            opened[node.tag] -= 1
+        del stack[above:]
+
+    while m := _TOKEN.search(page, at):
+        comment = m[0] == "<!--"
+        if m.start() > last and not comment:
+            break  # no tag ends any more
+        if m.start() > text_from:
+            stack[-1].parts.append(_plain(page[text_from:m.start()]))
+        if comment:
+            end = page.find("-->", m.end())
+            at = text_from = end + 3 if end >= 0 else len(page)
+            continue
+        rest = _REST.match(page, m.end()) if quotes else None
+        quotes = rest is not None  # from an open quote on, quotes mean nothing
+        end = rest.end() if rest else page.find(">", m.end()) + 1
+        attributes, at = page[m.end():end - 1], end
+        text_from = at
         if not m[2]:
             continue
         tag = m[2].lower()
         if m[1]:
-            if any(n.tag == tag for n in stack[1:]):
-                while stack.pop().tag != tag:
-                    pass
+            if opened[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         closes = {"p"} if tag in _BLOCK else _CLOSES.get(tag, ())
         closes = closes | _CLOSES[tag] if tag in _CLOSES and tag in _BLOCK else closes
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in closes:
-                del stack[i:]
+                close(i)
             elif stack[i].tag in _BLOCK:
                 break
-        node = Node(tag, m[3])
+        node = Node(tag, attributes)
         stack[-1].parts.append(node)
         if tag in _RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif tag not in _VOID and not m[3].endswith("/"):
+            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+            at = text_from = end.end() if end else len(page)
+        elif tag not in _VOID and not attributes.endswith("/") and len(stack) < _DEEPEST:
             stack.append(node)
+            opened[tag] += 1
+    if text_from < len(page):
+        stack[-1].parts.append(_plain(page[text_from:]))
+    return root
+
 
+def _plain(text: str) -> str:
+    return entities.unescape(text) if "&" in text else text
 
-# A template node is [key, text, children]: text is a digest while it is the same on all pages, "" if
-# there is none, and None once it varies.  Neighbouring elements of one kind are merged into one.
+
+# A template node is [key, text, children, low, high]: text is a digest while it is the same on all pages, "" if
+# there is none, and None once it varies; low and high are the smallest and largest digest of the pages that have
+# the node.  They differ if different pages have it; copies of a page have one digest.  Neighbouring elements of one kind are merged into one.
 
 def _digest(node: Node) -> str:
     own = " ".join(" ".join(p for p in node.parts if isinstance(p, str)).split())
     return xxhash.xxh3_64_hexdigest(own) if own else ""
 
 
-def template(node: Node) -> list:
-    """The template of a single page."""
+def _page_digest(root: Node) -> str:
+    """A digest of all text of a page."""
+    state, todo = xxhash.xxh3_64(), [root]
+    while todo:
+        part = todo.pop()
+        if isinstance(part, str):
+            state.update(part.strip() + "\n")
+        else:
+            todo += part.parts
+    return state.hexdigest()
+
+
+def template(node: Node, page: str = "") -> list:
+    """The template of a single page with the digest ``page``."""
     children: list = []
     for child in node.children():
-        made = template(child)
+        made = template(child, page)
         if children and children[-1][0] == made[0]:
-            children[-1] = merge(children[-1], made)
+            children[-1] = merge(children[-1], made, _both)
         else:
             children.append(made)
-    return [node.key, _digest(node), children]
+    return [node.key, _digest(node), children, page, page]
 
 
 def _match(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
@@ -137,59 +181,75 @@ def _match(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
     return 1 + size[-1][-1], pairs[::-1]
 
 
-def merge(a: list, b: list) -> list:
+def _both(one: str, two: str) -> str:
+    """The text of two neighbouring elements of a page that become one node."""
+    return xxhash.xxh3_64_hexdigest(one + "\n" + two) if one or two else ""
+
+
+def _same(one: str | None, two: str | None) -> str | None:
+    """The text of a node on different pages: none once it varies."""
+    return one if one == two else None
+
+
+def merge(a: list, b: list, text: Callable = _same) -> list:
     """Align two trees with the same root; children without a partner are kept in their place."""
     children, i, j = [], 0, 0
     for x, y in [*_match(a, b)[1], (len(a[2]), len(b[2]))]:
         children += a[2][i:x] + [c for c in b[2][j:y] if c[0] not in {k[0] for k in a[2][i:x]}]
         if x < len(a[2]):
-            children.append(merge(a[2][x], b[2][y]))
+            children.append(merge(a[2][x], b[2][y], text))
         i, j = x + 1, y + 1
-    return [a[0], a[1] if a[1] == b[1] else None, children]
+    return [a[0], text(a[1], b[1]), children, min(a[3], b[3]), max(a[4], b[4])]
 
 
-def _fold(trees: Iterator[tuple[str, int, list]]) -> dict[str, tuple[int, list]]:
-    """Merge the templates of each host; identical ones are merged once."""
-    held: dict[str, tuple[int, list]] = {}
-    for name, pages, tree in trees:
-        n, known = held.get(name, (0, tree))
-        held[name] = (n + pages, known if known == tree else merge(known, tree))
+def _fold(trees: Iterator[tuple[str, list]]) -> dict[str, list]:
+    """Merge the templates of each host."""
+    held: dict[str, list] = {}
+    for name, tree in trees:
+        known = held.get(name, tree)
+        held[name] = known if known == tree else merge(known, tree)
     return held
 
 
+def _recurring(tree: list) -> list:
+    """The part of a template that different pages have."""
+    return [*tree[:2], [_recurring(c) for c in tree[2] if c[3] != c[4]], *tree[3:]]
+
+
 def induce(pages: DataFrame, url: str = "url", html: str = "html", salts: int = 16) -> DataFrame:
-    """``(host, pages, wrapper)``: the merged template of each host, as JSON.
+    """``(host, wrapper)``: the recurring nodes of each host's pages, as JSON.
 
     Tasks merge the pages they read first, so that a large host arrives as a few templates per task,
     which are merged in two steps.
     """
-    schema = "host string, pages long, wrapper string"
+    schema = "host string, wrapper string"
 
-    def rows(held: dict) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(held), pa.string()), pa.array([n for n, _ in held.values()], pa.int64()),
-             pa.array([json.dumps(t) for _, t in held.values()], pa.string())], names=["host", "pages", "wrapper"])
+    def rows(held: dict[str, list]) -> dict[str, list[str]]:
+        return {"host": list(held), "wrapper": [json.dumps(t) for t in held.values()]}
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            yield rows(_fold((h, 1, template(parse(t))) for h, t in zip(hosts, texts) if t))
+            roots = ((h, parse(t)) for h, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if t)
+            yield pa.RecordBatch.from_pydict(rows(_fold((h, template(r, _page_digest(r))) for h, r in roots)),
+                                             schema=pa.schema([("host", pa.string()), ("wrapper", pa.string())]))
 
-    def again(table: pa.Table) -> pa.Table:
-        read = zip(*(table.column(c).to_pylist() for c in ("host", "pages", "wrapper")))
-        return pa.Table.from_batches([rows(_fold((h, n, json.loads(t)) for h, n, t in read))])
+    def again(finish: Callable[[list], list]):
+        def run(table: pa.Table) -> pa.Table:
+            held = _fold(zip(table["host"].to_pylist(), map(json.loads, table["wrapper"].to_pylist())))
+            return pa.table(rows({h: finish(t) for h, t in held.items()}))
+        return run
 
     partial = pages.select(host(F.col(url)).alias("host"), html).mapInArrow(first, schema)
     partial = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(salts)))
-    merged = partial.groupBy("host", "salt").applyInArrow(again, schema)
-    return merged.groupBy("host").applyInArrow(again, schema)
+    merged = partial.groupBy("host", "salt").applyInArrow(again(lambda tree: tree), schema)
+    return merged.groupBy("host").applyInArrow(again(_recurring), schema)
 
 
-def _blocks(node: Node, tree: list | None, shared: bool) -> Iterator[str | None]:
+def _blocks(node: Node, tree: list | None, article: bool) -> Iterator[str | None]:
     """Text pieces of a page's content in order; None stands for the border of a block.
 
-    ``tree`` is the template node of ``node``.  ``shared`` says that the wrapper comes from several
-    pages; then a marked-off part whose text never varies is the template's, not the page's.
+    ``tree`` is the template node of ``node``.  Parts that recur with the same text belong to the template, but inside an
+    ``article`` running text does not.
     """
     known = {c[0]: c for c in tree[2]} if tree else {}
     for part in node.parts:
@@ -200,25 +260,25 @@ def _blocks(node: Node, tree: list | None, shared: bool) -> Iterator[str | None]
             yield " "
             continue
         inner = known.get(part.key)
-        if part.outside or (shared and part.tag in ("div", "section") and inner and _constant(inner)):
+        if part.outside or (part.tag not in (_TEXT if article else ("h1",)) and inner and _constant(inner)):
             yield None
             continue
         block = part.tag in _BLOCK
         if block:
             yield None
-        yield from _blocks(part, inner, shared)
+        yield from _blocks(part, inner, article)
         if block:
             yield None
 
 
 def _constant(tree: list) -> bool:
-    """Whether a template node and all below it have the same text on every page, and there is some."""
+    """Whether several pages have a node, with the same text in it and in all below it, and there is some."""
     texts, todo = [], [tree]
     while todo:
         node = todo.pop()
         texts.append(node[1])
         todo += node[2]
-    return None not in texts and any(texts)
+    return tree[3] != tree[4] and None not in texts and any(texts)
 
 
 def _article(node: Node, tree: list | None) -> list[tuple[Node, list | None]]:
@@ -244,13 +304,13 @@ def _document_order(page: Node, tops: list[tuple[Node, list | None]]) -> list[tu
     return sorted(tops, key=lambda t: place[id(t[0])])
 
 
-def main_text(page: str, wrapper: list | None = None, pages: int = 1) -> str:
+def main_text(page: str, wrapper: list | None = None) -> str:
     """The article of a page: its blocks in order, one per line, white space inside a block as one space."""
     root = parse(page)
     tops = _article(root, wrapper)
     lines, pieces = [], []
     for top, tree in _document_order(root, tops) if len(tops) > 1 else tops or [(root, wrapper)]:
-        for piece in [*_blocks(top, tree, pages >= 3), None]:
+        for piece in [*_blocks(top, tree, bool(tops)), None]:
             if piece is not None:
                 pieces.append(piece)
             elif pieces:
@@ -266,20 +326,19 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame
     Null and empty pages, and pages without content, have an empty text.  Pages without a host
     share one wrapper.  Repeated rows give repeated rows.
     """
-    wrappers = cut_lineage(induce(pages, url, html))
-    name, known, count = (free_name(pages, c) for c in ("_host", "_wrapper", "_pages"))
-    wrappers = wrappers.select(F.col("host").alias(name), F.col("wrapper").alias(known), F.col("pages").alias(count))
+    name, known = free_name(pages, "_host"), free_name(pages, "_wrapper")
+    wrappers = cut_lineage(induce(pages, url, html)).select(F.col("host").alias(name), F.col("wrapper").alias(known))
 
     @F.pandas_udf("string")
-    def text(texts, trees, counts):
+    def text(texts, trees):
         memo = {}
         out = []
-        for page, tree, n in zip(texts, trees, counts):
+        for page, tree in zip(texts, trees):
             if tree is not None and tree not in memo:
                 memo[tree] = json.loads(tree)
-            out.append(main_text(page, memo.get(tree), n) if page else "")
+            out.append(main_text(page, memo.get(tree)) if page else "")
         return texts.__class__(out, dtype=object)
 
     joined = pages.withColumn(name, host(F.col(url))).join(wrappers, name, "left")
     kept = [c for c in pages.columns if c not in (html, "text")]
-    return joined.select(*kept, text(F.col(html), F.col(known), F.coalesce(count, F.lit(0))).alias("text"))
+    return joined.select(*kept, text(F.col(html), F.col(known)).alias("text"))
