@@ -112,7 +112,7 @@ def directed_cluster_graph(vgraph: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``c_ij`` counts positive edges from cluster i to j (i != j), ``total_i`` all
     positive edges from bins of i.  Rows with ``c_ij - c_ji > 0``:
-    ``flow = c_ij - c_ji``, ``confidence = flow / sqrt(total_i total_j)``.
+    ``flow = c_ij - c_ji``, ``confidence = flow / sqrt(total_i total_j)``, null if ``total_j`` is 0.
     """
     pos = vgraph.filter(F.col("cosine") > 0)
     ls = labels.select("sample", F.col("bin").alias("src"), F.col("cluster").alias("ci"))
@@ -125,7 +125,7 @@ def directed_cluster_graph(vgraph: DataFrame, labels: DataFrame) -> DataFrame:
         "flow", F.col("c_ij") - F.col("c_ji")).filter(F.col("flow") > 0)
     ti = total.select("sample", F.col("c").alias("ci"), F.col("total").alias("t_i"))
     tj = total.select("sample", F.col("c").alias("cj"), F.col("total").alias("t_j"))
-    return net.join(ti, ["sample", "ci"]).join(tj, ["sample", "cj"]).select(
+    return net.join(ti, ["sample", "ci"]).join(tj, ["sample", "cj"], "left").select(
         "sample", F.col("ci").alias("cluster_from"), F.col("cj").alias("cluster_to"),
         F.col("flow").cast("bigint"), (F.col("flow") / F.sqrt(F.col("t_i") * F.col("t_j"))).alias("confidence"),
     )

@@ -15,7 +15,6 @@ from tesserae.operators import communities as CM
 from tesserae.operators import decomposition as DC
 from tesserae.operators import exports as EX
 from tesserae.operators import layout as LY
-from tesserae.operators import markers as MK
 from tesserae.operators import matrix as MX
 from tesserae.operators import neighbors as NB
 from tesserae.operators import normalize as NM
@@ -23,8 +22,7 @@ from tesserae.operators import qc as QC
 from tesserae.operators import spatial as SG
 from tesserae.operators import spectral as SP
 from tesserae.plans.preprocessing import clean_panel_genes, gem_matrix
-from tesserae.session import cut_lineage, scratch_path
-from tesserae.sources import datasets as DS
+from tesserae.session import cut_lineage
 
 
 def _bins(matrix: DataFrame) -> DataFrame:
@@ -247,7 +245,7 @@ def spatial_domain_clusters(spark: SparkSession, data_dir: str, min_genes: int =
     return embed_and_cluster(kept)["clusters"]
 
 
-def _pca_init(scores: DataFrame) -> DataFrame:
+def first_two_components(scores: DataFrame) -> DataFrame:
     """First two principal components as layout start coordinates."""
     return scores.filter(F.col("component") < 2).groupBy("sample", "bin").agg(
         F.max(F.when(F.col("component") == 0, F.col("score"))).alias("x"),
@@ -259,7 +257,7 @@ def umap_layout(spark: SparkSession, data_dir: str, epochs: int = 30) -> DataFra
     """UMAP coordinates of each chip's bins on the final neighbour graph, started from PCA."""
     scores, _ = _pca(spark, data_dir)
     conn = final_connectivities(spark, data_dir)
-    return LY.umap(conn, _pca_init(cut_lineage(scores)), epochs=epochs)
+    return LY.umap(conn, first_two_components(cut_lineage(scores)), epochs=epochs)
 
 
 def force_layout(spark: SparkSession, data_dir: str, epochs: int = 30, seed_from_clusters: bool = False) -> DataFrame:
@@ -276,7 +274,7 @@ def force_layout(spark: SparkSession, data_dir: str, epochs: int = 30, seed_from
         init = LY.cluster_graph_init(CL.cluster_graph(edges, labels), labels)
     else:
         scores, _ = _pca(spark, data_dir)
-        init = _pca_init(cut_lineage(scores))
+        init = first_two_components(cut_lineage(scores))
     return LY.force_atlas(conn, init, epochs=epochs)
 
 
@@ -293,30 +291,3 @@ def multi_sample_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
     result = embed_and_cluster(cut_lineage(joint.drop("chip")))
     labels = result["clusters"].join(chips, "bin").select(F.col("chip").alias("sample"), "bin", "cluster")
     return CL.cluster_composition(labels)
-
-
-def analysis_recipe(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The analysis stage end to end, saved as one data set; returns the annotated bin table.
-
-    Filters, log-normalisation, variable genes, PCA, neighbour graphs, diffusion map,
-    connected communities, marker genes and the cluster graph, written with
-    ``save_dataset`` under the shared checkpoint folder (or ``path``).
-    """
-    kept = cut_lineage(filtered_matrix(spark, data_dir))
-    chain = embed_and_cluster(kept)
-    labels = chain["clusters"]
-    markers = cut_lineage(MK.top_markers(MK.rank_genes(chain["log_expression"], labels), 25))
-    cgraph = CL.cluster_graph(chain["knn"], labels)
-    bins = MX.bin_table(kept)
-    comps = chain["diffusion_map"].filter(F.col("component").isin(1, 2)).groupBy("sample", "bin").agg(
-        F.max(F.when(F.col("component") == 1, F.col("value"))).alias("dc1"),
-        F.max(F.when(F.col("component") == 2, F.col("value"))).alias("dc2"))
-    table = bins.join(labels, ["sample", "bin"], "left").join(comps, ["sample", "bin"], "left").select(
-        "sample", "bin", "cx", "cy", "n_counts", "n_genes", "cluster", "dc1", "dc2")
-    DS.save_dataset({
-        "bins": table, "matrix": kept, "variable_genes": chain["variable_genes"], "pca": chain["pca"],
-        "pca_variance": chain["pca_variance"], "diffusion_map": chain["diffusion_map"],
-        "neighbors": chain["knn"], "connectivities": chain["connectivities"], "markers": markers,
-        "cluster_graph": cgraph,
-    }, path or scratch_path(spark, "analysis"))
-    return table

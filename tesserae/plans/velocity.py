@@ -194,17 +194,22 @@ def latent_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return DY.latent_time(params, times, root_bins(scores), graph)
 
 
-def velocity_pseudotime(spark: SparkSession, data_dir: str, n_comps: int = 10) -> DataFrame:
-    """Diffusion distance from the root bin along the symmetrised velocity graph, scaled to [0, 1]."""
-    bins, vgraph = velocity_graph_of(spark, data_dir)
-    trans = cut_lineage(VL.transition_matrix(vgraph))
-    scores = cut_lineage(VL.stationary_scores(trans, bins))
+def pseudotime_from(trans: DataFrame, bins: DataFrame, root: DataFrame, n_comps: int = 10) -> DataFrame:
+    """Diffusion distance of each bin from the root bin of its sample along symmetrised transitions, in [0, 1]."""
     rev = trans.select("sample", F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("probability").alias("q"))
     sym = trans.join(rev, ["sample", "src", "dst"], "full_outer").select(
         "sample", "src", "dst",
         ((F.coalesce("probability", F.lit(0.0)) + F.coalesce("q", F.lit(0.0))) / 2.0).alias("weight"))
     comps = cut_lineage(SP.diffusion_components(sym, bins.select("sample", "bin"), n_comps))
-    return VL.diffusion_pseudotime(comps, root_bins(scores))
+    return VL.diffusion_pseudotime(comps, root)
+
+
+def velocity_pseudotime(spark: SparkSession, data_dir: str, n_comps: int = 10) -> DataFrame:
+    """Diffusion distance from the root bin along the symmetrised velocity graph, scaled to [0, 1]."""
+    bins, vgraph = velocity_graph_of(spark, data_dir)
+    trans = cut_lineage(VL.transition_matrix(vgraph))
+    scores = cut_lineage(VL.stationary_scores(trans, bins))
+    return pseudotime_from(trans, bins, root_bins(scores), n_comps)
 
 
 def velocity_recipe(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
