@@ -10,11 +10,11 @@ k nearest neighbours, per sample, without comparing every pair of bins:
 3. ``R_t`` = the smallest upper bound at which tiles around ``t`` hold ``k`` bins,
    so every bin of ``t`` has its ``k`` nearest neighbours within ``R_t``;
 4. exact mode compares ``t`` only with tiles whose lower bound is at most ``R_t``;
-   approximate mode compares with the tiles of smallest lower bound until they hold
-   ``candidates`` bins;
-5. each tile pair is one ``cogroup`` group scored as a NumPy distance block, which
-   emits only its local top-k (ties at the cut kept), and a final ranking per bin
-   keeps ``k``.
+   approximate mode takes the tiles of smallest lower bound first and goes on, with four times
+   as many bins per round, until a round changes few of the neighbours of ``t``;
+5. tiles travel as one row each; a tile and some dozens of its partners are one ``cogroup``
+   group, which emits only the ``k`` nearest (ties at the cut kept), and a final ranking per
+   bin keeps ``k``.
 
 Correlation distance is computed as Euclidean distance between centred, unit
 vectors (a monotone transform), and reported as ``1 - Pearson r``.
@@ -23,22 +23,16 @@ vectors (a monotone transform), and reported as ``1 - Pearson r``.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tesserae.operators.joins import bounded_broadcast
 from tesserae.session import cut_lineage, release
 
 METRICS = ("euclidean", "manhattan", "correlation")
 
-_PAIR_SCHEMA = T.StructType([
-    T.StructField("sample", T.StringType()),
-    T.StructField("bin", T.StringType()),
-    T.StructField("neighbor", T.StringType()),
-    T.StructField("distance", T.DoubleType()),
-])
+_PAIRS = pa.schema([("sample", pa.string()), ("bin", pa.string()), ("neighbor", pa.string()), ("distance", pa.float64())])
 
 
 def _prepare(vectors: DataFrame, metric: str) -> DataFrame:
@@ -55,7 +49,7 @@ def _prepare(vectors: DataFrame, metric: str) -> DataFrame:
     return vectors.withColumn("vec", unit)
 
 
-def _tiles(vectors: DataFrame, tile_size: int, seed: int, max_rounds: int = 64) -> DataFrame:
+def _tiles(vectors: DataFrame, tile_size: int, seed: int, max_rounds: int = 200) -> DataFrame:
     """Add ``tile``: a k-d split of each sample's bins into compact tiles of at most ``tile_size``.
 
     Every round splits each tile that is still too large at the approximate median of
@@ -84,6 +78,8 @@ def _tiles(vectors: DataFrame, tile_size: int, seed: int, max_rounds: int = 64)
         )
         release(tiled)
         tiled = nxt
+    else:
+        raise RuntimeError(f"bins are still in tiles of more than {tile_size} after {max_rounds} splits")
     return tiled
 
 
@@ -139,55 +135,108 @@ def _candidate_pairs(boxes: DataFrame, k: int, metric: str) -> DataFrame:
     return q.join(u, ["sample", "cell"]).select("sample", "t", "u").distinct()
 
 
-def _block_topk(k: int, metric: str):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame(columns=["sample", "bin", "neighbor", "distance"])
-        q = np.vstack(left["vec"].to_numpy()).astype(np.float64)
-        c = np.vstack(right["vec"].to_numpy()).astype(np.float64)
-        diff = q[:, None, :] - c[None, :, :]
-        if metric == "manhattan":
-            d = np.abs(diff).sum(axis=2)
-        elif metric == "correlation":
-            d = (diff * diff).sum(axis=2) / 2.0
-        else:
-            d = np.sqrt((diff * diff).sum(axis=2))
-        kk = min(k, d.shape[1])
-        cut = np.partition(d, kk - 1, axis=1)[:, kk - 1:kk]
-        # Keep candidates tied with the cut up to rounding, so equal distances can
-        # still be ordered by neighbour name in the final ranking.
-        qi, ci = np.nonzero(d <= cut + 1e-9 * (1.0 + np.abs(cut)))
-        return pd.DataFrame({
-            "sample": left["sample"].to_numpy()[qi],
-            "bin": left["bin"].to_numpy()[qi],
-            "neighbor": right["bin"].to_numpy()[ci],
-            "distance": d[qi, ci],
-        })
+def _distances(q: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
+    """Distances between all rows of two blocks, some columns of differences at a time."""
+    total = np.zeros((len(q), len(c)))
+    for a, b in zip(q.T, c.T):
+        diff = a[:, None] - b[None, :]
+        total += np.abs(diff) if metric == "manhattan" else diff * diff
+    return total if metric == "manhattan" else total / 2.0 if metric == "correlation" else np.sqrt(total)
+
+
+def _unpack(tile: pa.ListScalar) -> tuple[pa.Array, np.ndarray]:
+    """Names and vectors of the bins of a tile."""
+    names, vectors = tile.values.field("bin"), tile.values.field("vec")
+    return names, vectors.flatten().to_numpy().reshape(len(names), -1)
+
+
+def _nearest_in_tiles(k: int, metric: str):
+    """The ``k`` nearest bins of every bin of a tile among those of other tiles, with all that tie with the last."""
+
+    def run(asked: pa.Table, others: pa.Table) -> pa.Table:
+        if not len(asked) or not len(others):
+            return _PAIRS.empty_table()
+        own, q = _unpack(asked["bins"][0])
+        at, far, names = np.zeros(0, np.int64), np.zeros(0), pa.array([], pa.string())
+        cut = np.full((len(q), 1), np.inf)
+        for tile in others["others"]:
+            found, c = _unpack(tile)
+            d = _distances(q, c, metric)
+            row, column = np.nonzero(d <= cut)
+            at, far = np.concatenate([at, row]), np.concatenate([far, d[row, column]])
+            names = pa.concat_arrays([names, found.take(pa.array(column))])
+            order = np.lexsort((far, at))
+            at, far = at[order], far[order]
+            start = np.searchsorted(at, np.arange(len(q) + 1))
+            last = start[:-1] + k - 1
+            full = last < start[1:]
+            cut[full, 0] = far[last[full]] * (1 + 1e-9) + 1e-9  # equal distances are ordered by name later
+            kept = far <= cut[at, 0]
+            at, far, names = at[kept], far[kept], names.take(pa.array(order[kept]))
+        return pa.table({"sample": pa.repeat(asked["sample"][0], len(at)), "bin": own.take(pa.array(at)),
+                         "neighbor": names, "distance": pa.array(far)})
     return run
 
 
+def _search(tiles: DataFrame, pairs: DataFrame, k: int, metric: str, partners: int = 64) -> DataFrame:
+    """``sample, bin, neighbor, distance``: nearest bins over the tile pairs ``(t, u)``, in groups of about ``partners``."""
+    parts = F.ceil(F.count("*").over(Window.partitionBy("sample", "t")) / partners)
+    dealt = pairs.select("sample", "t", "u", F.pmod(F.xxhash64("u"), parts).alias("part"))
+    asked = dealt.select("sample", F.col("t").alias("tile"), "part").distinct().join(tiles, ["sample", "tile"])
+    others = dealt.withColumnRenamed("u", "tile").join(tiles, ["sample", "tile"]).select(
+        F.col("sample").alias("of_sample"), "t", F.col("part").alias("of_part"), F.col("bins").alias("others"))
+    return asked.groupBy("sample", "tile", "part").cogroup(others.groupBy("of_sample", "t", "of_part")).applyInArrow(
+        _nearest_in_tiles(k, metric), "sample string, bin string, neighbor string, distance double")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of all neighbours found for each bin, itself first."""
+    order = Window.partitionBy("sample", "bin").orderBy(
+        F.round("distance", 9), (F.col("neighbor") != F.col("bin")), F.col("neighbor"))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def _settle(tiles: DataFrame, pairs: DataFrame, members: DataFrame, k: int, metric: str, first: int,
+            settled: float) -> DataFrame:
+    """Compare tiles with ever farther ones until less than a share ``settled`` of their neighbours changes.
+
+    ``pairs`` has the bins of nearer tiles as ``before``.  A tile that has met all others is settled too.
+    """
+    best, open_tiles, low, high = None, pairs.select("sample", "t").distinct(), -1, first
+    while True:
+        batch = cut_lineage(pairs.where((F.col("before") > low) & (F.col("before") <= high)).join(open_tiles, ["sample", "t"]))
+        if best is not None and batch.isEmpty() and pairs.where(F.col("before") > high).join(open_tiles, ["sample", "t"]).isEmpty():
+            return best
+        found = _search(tiles, batch, k, metric).withColumn("new", F.lit(1))
+        if best is not None:
+            found = found.unionByName(best.select("sample", "bin", "neighbor", "distance", F.lit(0).alias("new")))
+        closer = cut_lineage(_ranked(found, k))
+        changed = closer.join(members, ["sample", "bin"]).groupBy("sample", F.col("tile").alias("t")).agg(F.avg("new").alias("share"))
+        ahead = open_tiles.join(changed.where(F.col("share") > settled), ["sample", "t"], "left_semi")
+        open_tiles = cut_lineage(ahead)
+        if best is not None:
+            release(best)
+        best, low, high = closer, high, high * 4
+
+
 def knn(vectors: DataFrame, k: int = 30, metric: str = "euclidean", exact: bool = True,
-        tile_size: int = 256, candidates: int = 1024, seed: int = 7) -> DataFrame:
+        tile_size: int = 256, candidates: int = 1024, settled: float = 0.03, seed: int = 7) -> DataFrame:
     """k nearest bins of every bin per sample, itself first: ``sample, bin, rank, neighbor, distance``.
 
     ``vectors`` has ``sample, bin, vec array<double>``.  ``k`` is capped at the
-    sample's bin count.  Ties on distance break on the neighbour's bin text.
+    sample's bin count.  Ties on distance break on the neighbour's bin text.  Without ``exact``,
+    the search begins with about ``candidates`` bins in the nearest tiles and widens until less than a share
+    ``settled`` of a tile's neighbours changes.
     """
     prepared = cut_lineage(_prepare(vectors.select("sample", "bin", "vec"), metric))
-    tiled = cut_lineage(_tiles(prepared, tile_size, seed))
-    dims = F.size("vec")
-    boxes = tiled.groupBy("sample", "tile").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.first(dims).alias("dim"),
-        F.collect_list("vec").alias("vs"),
-    )
-    idx = F.sequence(F.lit(0), F.col("dim") - 1)
-    boxes = boxes.select(
-        "sample", "tile", "n",
-        F.transform(idx, lambda i: F.array_min(F.transform("vs", lambda v: v[i]))).alias("lo"),
-        F.transform(idx, lambda i: F.array_max(F.transform("vs", lambda v: v[i]))).alias("hi"),
-    )
-    boxes = cut_lineage(boxes)
+    tiled = _tiles(prepared, tile_size, seed)
+    packed = cut_lineage(tiled.groupBy("sample", "tile").agg(F.collect_list(F.struct("bin", "vec")).alias("bins")))
+    idx = F.sequence(F.lit(0), F.size(F.col("bins")[0]["vec"]) - 1)
+    boxes = cut_lineage(packed.select(
+        "sample", "tile", F.size("bins").alias("n"),
+        F.transform(idx, lambda i: F.array_min(F.transform("bins", lambda b: b["vec"][i]))).alias("lo"),
+        F.transform(idx, lambda i: F.array_max(F.transform("bins", lambda b: b["vec"][i]))).alias("hi"),
+    ))
     t = boxes.select("sample", F.col("tile").alias("t"), F.col("lo").alias("t_lo"), F.col("hi").alias("t_hi"))
     u = boxes.select("sample", F.col("tile").alias("u"), F.col("lo").alias("u_lo"), F.col("hi").alias("u_hi"),
                      F.col("n").alias("n_u"))
@@ -210,35 +259,12 @@ def knn(vectors: DataFrame, k: int = 30, metric: str = "euclidean", exact: bool
         radius = scan.filter(F.col("cum") >= F.least(F.lit(k), F.col("all_n"))).groupBy("sample", "t").agg(
             F.min("high").alias("radius"))
         chosen = pairs.join(radius, ["sample", "t"]).filter(F.col("low") <= F.col("radius")).select("sample", "t", "u")
+        ranked = _ranked(_search(packed, cut_lineage(chosen), k, metric), k)
     else:
         w = Window.partitionBy("sample", "t").orderBy(F.col("t") != F.col("u"), "low", "u")
-        before = F.sum("n_u").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        chosen = (
-            pairs.withColumn("before", F.coalesce(before, F.lit(0)))
-            .filter(F.col("before") < candidates)
-            .select("sample", "t", "u")
-        )
-    chosen = cut_lineage(chosen)
-
-    pts = tiled.select("sample", "tile", "bin", "vec")
-    left = chosen.join(pts.withColumnRenamed("tile", "t"), ["sample", "t"])
-    right = chosen.join(pts.withColumnRenamed("tile", "u"), ["sample", "u"]).select(
-        *[F.col(c).alias(c) for c in ("sample", "t", "u", "bin", "vec")]
-    )
-    cand = (
-        left.groupBy("sample", "t", "u")
-        .cogroup(right.groupBy("sample", "t", "u"))
-        .applyInPandas(_block_topk(k, metric), _PAIR_SCHEMA)
-    )
-    nb = prepared.groupBy("sample").agg(F.count(F.lit(1)).alias("n_bins"))
-    order = Window.partitionBy("sample", "bin").orderBy(
-        F.round("distance", 9), (F.col("neighbor") != F.col("bin")), F.col("neighbor"))
-    ranked = (
-        cand.dropDuplicates(["sample", "bin", "neighbor"])
-        .withColumn("rank", F.row_number().over(order))
-        .join(bounded_broadcast(nb), "sample")
-        .filter(F.col("rank") <= F.least(F.lit(k), F.col("n_bins")))
-    )
+        before = F.coalesce(F.sum("n_u").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        ordered = cut_lineage(pairs.select("sample", "t", "u", before.alias("before")))
+        ranked = _settle(packed, ordered, tiled.select("sample", "bin", "tile"), k, metric, candidates, settled)
     dist = F.when(F.col("neighbor") == F.col("bin"), F.lit(0.0)).otherwise(F.col("distance"))
     return ranked.select("sample", "bin", F.col("rank").cast("int"), "neighbor", dist.alias("distance"))
 

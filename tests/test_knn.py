@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tesserae.operators import neighbors as NB
@@ -57,3 +58,20 @@ def test_approximate_recall(spark):
     recall = np.mean([len(set(g["neighbor"]) & want[b]) / 10 for b, g in got.groupby("bin")])
     assert got.groupby("bin").size().eq(10).all()
     assert recall >= 0.9
+
+
+def test_approximate_recall_in_many_dimensions(spark):
+    """Without structure in 15 dimensions, near tiles hold few of the neighbours, so the search has to widen."""
+    rng = np.random.default_rng(11)
+    n, k = 40_000, 30
+    vecs = rng.normal(size=(n, 15))
+    df = spark.createDataFrame(pd.DataFrame({"sample": "S", "bin": np.arange(n).astype(str), "vec": list(vecs)}))
+    got = NB.knn(df, k=k, exact=False, tile_size=512).select("bin", "neighbor", "distance").toPandas().astype(
+        {"bin": int, "neighbor": int})
+    assert got.groupby("bin").size().eq(k).all() and not got.duplicated(["bin", "neighbor"]).any()
+    assert np.allclose(got["distance"], np.linalg.norm(vecs[got["bin"]] - vecs[got["neighbor"]], axis=1))
+    asked = rng.choice(n, 500, replace=False)
+    near = np.argpartition(((vecs[asked, None, :4] - vecs[None, :, :4]) ** 2).sum(2) + sum(
+        (vecs[asked, None, d] - vecs[None, :, d]) ** 2 for d in range(4, 15)), k, axis=1)[:, :k]
+    found = got.groupby("bin")["neighbor"].agg(set)
+    assert np.mean([len(found[a] & set(w)) / k for a, w in zip(asked.tolist(), near.tolist())]) >= 0.9
