@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log
+from math import ceil, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ _MEMO = 200_000
 _ROWS = 1024  # words whose chances are worked on at once, so that they stay in the processor's cache
 _BLOCK = 1 << 14  # weights that are sent and averaged at once
 _GROUPS = 64
-_LISTED = 100_000  # words whose counts every task holds; those of all others are joined
+_LISTED = 200_000  # words whose counts every task holds; those of all others are joined
 
 
 def _shapes(classes: int) -> dict[str, tuple[int, ...]]:
@@ -93,12 +93,14 @@ class Vocabulary(dict):
         self[word] = i = self.own + _bucket(word, len(self.totals))
         return i
 
-    def share(self, words: list[str]) -> tuple[float, list[str]]:
-        """Sum of the log shares of ``words``, and those whose own log count is still to be added."""
+    def ids(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+    def share(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Log share of each word in its id, and whether the log of its own count is still to be added to that."""
         logs = list(map(self.shares.get, words))
-        unlisted = [w for w, x in zip(words, logs) if x is None]
-        known = sum(x for x in logs if x) if unlisted else sum(logs)
-        return known - sum(log(self.totals[self[w] - self.own]) for w in unlisted), unlisted
+        unlisted = np.array([x is None for x in logs], bool)
+        return np.array([-log(self.totals[self[w] - self.own]) if x is None else x for w, x in zip(words, logs)]), unlisted
 
 
 @dataclass
@@ -171,7 +173,7 @@ class Network:
                 inner[np.arange(len(inner)), member[rows]] -= 1
                 back[rows] += inner @ w["members"][c].T
                 change += hidden[rows].T @ inner
-            w["members"][c] -= rate / np.sqrt((b - a) * n / self.classes + 1) * change
+            w["members"][c] -= rate / sqrt((b - a) * n / self.classes + 1) * change
         back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
         sides = w["sides"].reshape(-1, WIDTH)
         to_words = (back @ sides.T).reshape(-1, WIDTH)
@@ -227,10 +229,10 @@ def _by_class(kind: np.ndarray) -> Iterator[tuple[int, int, int]]:
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Ids for the words of ``counts``; the most frequent words have three quarters of them for their own.
 
-    There are about 9 ids per square root of the distinct words, so that the ids follow the corpus
+    There are about 4 ids per square root of the distinct words, so that the ids follow the corpus
     and each keeps enough occurrences to learn from.
     """
-    classes = max(CLASSES, ceil(3 * counts.count() ** 0.25))
+    classes = max(CLASSES, ceil(2 * counts.count() ** 0.25))
     own = classes * classes * 3 // 4
     top = counts.orderBy(F.desc("n"), "word").limit(max(own, _LISTED)).toPandas()
     words, times = top["word"].tolist(), top["n"].tolist()
@@ -269,7 +271,10 @@ def train(documents: DataFrame, text: str = "text", passes: int = 1, masked: flo
             rng = np.random.default_rng(turn)
             for chunk in batches:
                 found = [tokens(t or "") for t in chunk.column(0).to_pylist()]
-                for ids, breaks in _chunks(found, ids_of, 1 << 17):
+                for words, places, breaks in _chunks(found, 1 << 17):
+                    ids = ids_of.ids(words)[places]
+                    if not len(ids):
+                        continue
                     around = Network.windows(ids, breaks, ids_of.classes ** 2)
                     chosen = rng.permutation(len(ids))[:max(1, int(len(ids) * masked))]
                     for at in range(0, len(chosen), batch):
@@ -310,17 +315,16 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _sums(blocks)
 
 
-def _chunks(found: list[list[str]], ids_of: Vocabulary, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and lengths of documents, several at a time, so that about ``size`` words are worked on at once."""
+def _chunks(found: list[list[str]], size: int) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """The different words, their places in the texts, and lengths of documents, about ``size`` words at once."""
     held, breaks = [], []
-    for words in found:
-        held += map(ids_of.__getitem__, words)
+    for at, words in enumerate(found):
+        held += words
         breaks.append(len(words))
-        if len(held) >= size:
-            yield np.array(held), np.array(breaks)
+        if len(held) >= size or at == len(found) - 1:
+            coded = pa.array(held, pa.string()).dictionary_encode()
+            yield coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.array(breaks)
             held, breaks = [], []
-    if held:
-        yield np.array(held), np.array(breaks)
 
 
 def score_documents(documents: DataFrame, model: tuple[Vocabulary, Network, DataFrame] | None = None,
@@ -338,18 +342,21 @@ def score_documents(documents: DataFrame, model: tuple[Vocabulary, Network, Data
         ids_of, network = shared.value
 
         def step(keys, texts):
-            found = [tokens(t) for t in texts]
-            sizes, sums = [], []
-            for ids, breaks in _chunks(found, ids_of, 1 << 16):
-                logs = np.concatenate([[0.0], np.cumsum(_scores(network, ids, breaks), dtype=float)])
+            sizes, sums, unlisted = [], [], []
+            for words, places, breaks in _chunks([tokens(t) for t in texts], 1 << 17):
+                shares, rare = ids_of.share(words)
+                logs = shares[places]
+                if len(places):
+                    logs += _scores(network, ids_of.ids(words)[places], breaks)
                 ends = np.cumsum(breaks)
+                total = np.concatenate([[0.0], np.cumsum(logs)])
                 sizes += breaks.tolist()
-                sums += (logs[ends] - logs[ends - breaks]).tolist()
-            missing = len(keys) - len(sizes)  # texts without words at the end of the batch
-            sizes, sums = sizes + [0] * missing, sums + [0.0] * missing
-            shares = [ids_of.share(words) for words in found]
-            return {"k": keys, "n_words": sizes, "part": [s + x for s, (x, _) in zip(sums, shares)],
-                    "unlisted": [words for _, words in shares]}
+                sums += (total[ends] - total[ends - breaks]).tolist()
+                at = np.flatnonzero(rare[places])
+                names = [words[i] for i in places[at].tolist()]
+                cuts = np.searchsorted(at, np.concatenate([[0], ends])).tolist()
+                unlisted += [names[a:b] for a, b in zip(cuts, cuts[1:])]
+            return {"k": keys, "n_words": sizes, "part": sums, "unlisted": unlisted}
         return step
 
     kind = documents.select(key).schema[0].dataType.simpleString()

@@ -48,7 +48,7 @@ def test_empty_table(docs):
     assert masked_lm.score_documents(docs([])).count() == 0
 
 
-@pytest.mark.parametrize("listed", [100_000, 1_000])
+@pytest.mark.parametrize("listed", [200_000, 1_000])
 def test_rare_and_unknown_words_score_below_common_ones(docs, monkeypatch, listed):
     monkeypatch.setattr(masked_lm, "_LISTED", listed)
     rng = random.Random(3)
@@ -64,7 +64,7 @@ def test_rare_and_unknown_words_score_below_common_ones(docs, monkeypatch, liste
 
 
 def test_words_of_a_shared_id_divide_its_probability(docs):
-    text = " ".join(f"w{i} " * (1 + i % 3) for i in range(20_000))
+    text = " ".join(f"w{i} " * (1 + i % 3) for i in range(80_000))
     known, _, counts = masked_lm.train(docs([(0, text)]))
     assert known.classes > masked_lm.CLASSES
     parts = {}
