@@ -22,7 +22,7 @@ from tesserae.llm.tables import map_texts
 
 _NOISE = re.compile(r"[\W\d_]+")
 _MEMO = 100_000
-_LEVEL = 3
+_LEVEL = 6  # below, the compressor misses some of the matches, which looks like a distance
 
 
 def windows(text: str) -> set[str]:
@@ -46,14 +46,14 @@ def encode(words: list[str]) -> list[bytes]:
     return made
 
 
-def _without_copies(found: list[set[str]], pairs: int = 4) -> list[set[str]]:
-    """Drop near copies, so that what they repeat counts once: any agreeing pair of min-hashes marks one."""
-    factors = np.random.default_rng(3).integers(1, 1 << 63, (2 * pairs, 1), dtype=np.uint64) | np.uint64(1)
+def _without_copies(found: list[set[str]], bands: int = 12, rows: int = 5) -> list[set[str]]:
+    """Drop near copies, so that what they repeat counts once: one band of agreeing min-hashes marks a copy."""
+    factors = np.random.default_rng(3).integers(1, 1 << 63, (bands * rows, 1), dtype=np.uint64) | np.uint64(1)
     seen: set[tuple] = set()
     kept = []
     for words in found:
         hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        least = (hashed * factors).min(axis=1, initial=np.iinfo(np.uint64).max).reshape(pairs, 2)
+        least = (hashed * factors).min(axis=1, initial=np.iinfo(np.uint64).max).reshape(bands, rows)
         marks = {(i, *m) for i, m in enumerate(least.tolist())}
         if not marks & seen:
             kept.append(words)
@@ -131,13 +131,31 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, each: int = 1500, k
     return [(r["_text"] or "", r["_label"]) for r in rows.select("_text", "_label").collect()]
 
 
+def _telling(toxic: dict[str, int], ordinary: dict[str, int], n_toxic: int, n_ordinary: int) -> set[str]:
+    """Windows that are at least ten times as frequent in toxic documents, and not by chance.
+
+    The counts are those of documents with the window.  Chance is bounded by ``exp(-n * d)``, with ``d`` the divergence of
+    the window's share of toxic documents from that of all documents, times the number of windows to choose from.
+    """
+    if not n_toxic or not n_ordinary:
+        return set()
+    expected, found = n_toxic / (n_toxic + n_ordinary), set()
+    for word, n in toxic.items():
+        other = ordinary.get(word, 0)
+        if n * n_ordinary >= 10 * other * n_toxic:
+            share = n / (n + other)
+            divergence = share * np.log(share / expected) + (other and (1 - share) * np.log((1 - share) / (1 - expected)))
+            if len(toxic) * np.exp(-(n + other) * divergence) < 0.001:
+                found.add(word)
+    return found
+
+
 def train(sample: list[tuple[str, int]], threshold: float = 0.7, size: int = 524_288) -> DistanceModel:
     """Train both dictionaries on labelled texts and calibrate the score.
 
-    The ordinary dictionary learns from every window of ordinary documents.  Toxic documents
-    are mostly ordinary text as well, so the toxic dictionary learns from those of their
-    windows that no ordinary document has and that are in more toxic documents than chance
-    would explain, given how many windows there are to choose from.
+    Toxic documents are mostly ordinary text as well, so the toxic dictionary learns from the windows that
+    :func:`_telling` finds in them, and the ordinary dictionary from every other window of ordinary documents.  Ordinary
+    documents may quote a telling window now and then.
     The score reaches ``threshold`` at the distance that separates the classes best.
     Without toxic or ordinary samples every document scores below the threshold.
     """
@@ -148,11 +166,11 @@ def train(sample: list[tuple[str, int]], threshold: float = 0.7, size: int = 524
         for words in texts[kind]:
             for w in words:
                 counts[w] = counts.get(w, 0) + 1
-    share = len(texts[1]) / max(1, len(texts[0]) + len(texts[1]))
-    telling = [w for w, n in toxic.items() if w not in ordinary and len(toxic) * share ** n < 0.001]
-    common = sorted(ordinary, key=lambda w: (-ordinary[w], w))
-    repeated = [w for w in sorted(telling) for _ in range(min(toxic[w], 20))]
-    model = DistanceModel(_dictionary(encode(repeated), size // 32), _dictionary(encode(common[:200_000]), size))
+    telling = _telling(toxic, ordinary, len(texts[1]), len(texts[0]))
+    common = sorted(ordinary.keys() - telling, key=lambda w: (-ordinary[w], w))
+    # few and short, so all of them fit; the most frequent ones stand last, where the compressor looks first
+    insults = b"".join(encode(sorted(telling, key=lambda w: (toxic[w], w))))[-size // 32:]
+    model = DistanceModel(insults, _dictionary(encode(common), size))
     del texts, ordinary, toxic
     distances = [d for at in range(0, len(sample), 200) for d in model.distances([t for t, _ in sample[at:at + 200]])]
     scored = list(zip(distances, [k for _, k in sample]))

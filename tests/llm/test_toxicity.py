@@ -31,6 +31,16 @@ def test_held_out_accuracy(model):
     assert sum(model.score(d) >= 0.7 for d in good) <= 4
 
 
+def test_ordinary_documents_may_quote_insults():
+    rng = random.Random(4)
+    clean = [_text(rng) for _ in range(300)]
+    for i, word in enumerate(INSULTS * 2):
+        clean[i] += " " + word
+    known = toxicity.train([(_text(rng, 2), 1) for _ in range(150)] + [(t, 0) for t in clean])
+    bad, good = known.distances([_text(rng, 1) for _ in range(200)]), known.distances([_text(rng) for _ in range(200)])
+    assert sum(known.score(d) >= 0.7 for d in bad) >= 190 and sum(known.score(d) >= 0.7 for d in good) <= 4
+
+
 def test_table(docs, model):
     rng = random.Random(3)
     rows = docs([(1, _text(rng).title() + " WUZZHEAD!!"), (2, _text(rng)), (3, None), (4, ""), (4, ""), (5, "123 ...")])
