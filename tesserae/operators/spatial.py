@@ -39,9 +39,10 @@ def morans_i(expr: DataFrame, bins: DataFrame) -> DataFrame:
     mean = F.col("s") / n
     cross = F.coalesce("uv", F.lit(0.0)) - 2 * mean * F.col("sd") + mean * mean * w
     constant = (F.col("high") == 0) | ((F.col("n_bins") == n) & (F.col("low") == F.col("high")))
-    moran = F.when((w > 0) & ~constant, n / w * cross / (F.col("ss") - n * mean * mean))
-    expected = -1 / (n - 1)
-    spread = (2 * n * n * w - 4 * n * F.col("dd") + 3 * w * w) / ((n * n - 1) * w * w) - expected * expected
+    moran = F.when((w > 0) & ~constant, F.try_divide(n * cross, w * (F.col("ss") - n * mean * mean)))
+    # a sample with one bin has no pairs
+    expected = F.try_divide(F.lit(-1.0), n - 1)
+    spread = F.try_divide(2 * n * n * w - 4 * n * F.col("dd") + 3 * w * w, (n * n - 1) * w * w) - expected * expected
     return (sums.join(pairs, ["sample", "gene"], "left").join(grid, "sample")
             .withColumn("morans_i", moran)
             .withColumn("z_score", F.when(F.col("morans_i").isNotNull() & (spread > 0),
