@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tesserae.llm.components import connected_components
-from tesserae.llm.tables import broadcast_if_small, cut_lineage, map_texts
+from tesserae.llm.tables import broadcast_if_small, cut_lineage, free_name, map_texts
 
 WORDS = 5
 BANDS, ROWS = 60, 6
@@ -284,15 +284,16 @@ def _across_cells(texts: DataFrame, parts: DataFrame, links: DataFrame, cell_shi
 
 
 def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``documents`` but for near copies: of each group the smallest key stays, once.
+    """The rows of ``documents`` but for near copies: of each group the row with the smallest key stays.
 
-    Columns are unchanged.  Rows with a null key stay.
+    Columns are unchanged.  Rows are told apart by their place in the table, so different texts may share a key or
+    have none; of equal keys the first row counts as the smallest, and null keys come last.
     """
-    groups = cut_lineage(similar_groups(documents, key, text))
-    gone = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    kept = documents.join(broadcast_if_small(cut_lineage(gone)), key, "left_anti")
-    again = cut_lineage(groups.groupBy(key).count().where("count > 1").where(F.col(key).isNotNull()).select(key))
-    if again.isEmpty():
-        return kept
-    once = kept.join(again, key, "left_semi").dropDuplicates([key])
-    return kept.join(again, key, "left_anti").unionByName(once)
+    row = free_name(documents, "_row")
+    numbered = cut_lineage(documents.withColumn(row, F.monotonically_increasing_id()))
+    groups = cut_lineage(similar_groups(numbered, row, text).select(F.col(row).alias("row"), F.col("component_id").alias("group")))
+    shared = broadcast_if_small(cut_lineage(groups.where("row <> group").select("group").distinct()))
+    members = groups.join(shared, "group").join(numbered.select(F.col(row).alias("row"), F.col(key).alias("key")), "row")
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("key").isNull(), "key", "row"))["row"].alias("stays"))
+    gone = members.join(first, "group").where("row <> stays").select(F.col("row").alias(row))
+    return numbered.join(broadcast_if_small(cut_lineage(gone)), row, "left_anti").drop(row)

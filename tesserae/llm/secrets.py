@@ -62,13 +62,18 @@ class RatioModel:
 
     def spans(self, text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Long strings that score above the threshold and overlap no span of ``taken``."""
-        found = []
-        for m in _CANDIDATE.finditer(text):
-            if any(s < m.end() and m.start() < e for s, _, e in taken):
-                continue
-            if self.score(m[0]) > self.threshold:
-                found.append((m.start(), 3, m.end()))
-        return found
+        return [(m.start(), 3, m.end()) for m in _apart(_CANDIDATE, text, taken) if self.score(m[0]) > self.threshold]
+
+
+def _apart(pattern: re.Pattern, text: str, taken: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """Matches that overlap no span of ``taken``, in one walk along both."""
+    spans, at, reached = sorted(taken), 0, 0
+    for m in pattern.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            reached = max(reached, spans[at][2])
+            at += 1
+        if reached <= m.start():
+            yield m
 
 
 def sample_counts(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -101,8 +106,7 @@ def _labelled(texts: list[str | None]) -> tuple[list[str], list[str]]:
         spans = pattern_spans(text)
         random += [_value(text[s:e], kind) for s, kind, e in spans]
         if spans:
-            ordinary += [m[0] for m in _ORDINARY.finditer(text)
-                         if not any(s < m.end() and m.start() < e for s, _, e in spans)]
+            ordinary += [m[0] for m in _apart(_ORDINARY, text, spans)]
         else:
             ordinary += _ORDINARY.findall(text)
     return ordinary, random

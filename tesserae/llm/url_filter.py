@@ -61,15 +61,20 @@ def address(url: Column) -> Column:
 
 
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``(a, b)``: whole addresses that a page's canonical link or immediate redirect calls the same."""
-    tag = F.regexp_extract_all(F.col(html), F.lit(r"(?is)(<(?:link|meta)\b[^>]*>)"), F.lit(1))
+    """``(a, b)``: whole addresses that a page's canonical link or immediate redirect calls the same.
+
+    Links in comments and scripts do not count.
+    """
+    shown = F.regexp_replace(html, r"(?is)<!--.*?(?:-->|\z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\z)", "")
+    tag = F.regexp_extract_all(shown, F.lit(r"(?is)(<(?:link|meta)\b[^>]*>)"), F.lit(1))
     tags = pages.where(F.col(url).contains("://") & F.lower(html).rlike("canonical|http-equiv")).select(
         F.col(url).alias("url"), F.explode(tag).alias("tag"))
     canonical = F.when(F.col("tag").rlike(r"""(?i)\brel\s*=\s*["']?canonical\b"""),
                        F.regexp_extract("tag", r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1))
     moved = F.when(F.col("tag").rlike(r"""(?i)\bhttp-equiv\s*=\s*["']?refresh\b"""),
                    F.regexp_extract("tag", r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1))
-    links = tags.select("url", F.coalesce(canonical, moved).alias("to")).where("to <> ''")
+    to = F.regexp_replace(F.coalesce(canonical, moved), r"&(?i:amp|#0*38|#x0*26);", "&")
+    links = tags.select("url", to.alias("to")).where("to <> ''")
     return links.select(F.col("url").alias("a"), _absolute(F.col("to"), F.col("url")).alias("b"))
 
 

@@ -79,6 +79,14 @@ def test_one_of_each_group_stays(docs):
     assert jaccard_join.without_near_copies(docs([])).count() == 0
 
 
+def test_texts_that_share_a_key_are_told_apart(docs):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = docs([(7, text), (7, "another text"), (2, text + " end"), (2, "unrelated"), (None, text), (None, "x y")])
+    out = jaccard_join.without_near_copies(rows).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in out) == [
+        (0, "x y"), (2, "unrelated"), (2, text + " end"), (7, "another text")]
+
+
 def test_tree_finds_what_all_pairs_find():
     rng = np.random.default_rng(4)
     base = [rng.choice(10_000, 80, replace=False).astype(np.uint64) for _ in range(60)]

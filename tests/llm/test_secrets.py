@@ -41,6 +41,18 @@ def test_model_tells_random_strings_from_identifiers(docs):
     assert found == [(4, 3, 36)]
 
 
+def test_spans_equal_a_comparison_of_all_pairs(docs):
+    model = secrets.train(docs([]))
+    rng = random.Random(8)
+    pieces = ["deadbeef" * 3, "AKIA" + "B2" * 8, "password=" + "x" * 9, "token: ", " ", "\n", "Zq7" * 9, "word", '"', "="]
+    for _ in range(300):
+        text = "".join(rng.choices(pieces, k=20))
+        base = secrets.pattern_spans(text)
+        want = [(m.start(), 3, m.end()) for m in secrets._CANDIDATE.finditer(text)
+                if not any(s < m.end() and m.start() < e for s, _, e in base) and model.score(m[0]) > model.threshold]
+        assert model.spans(text, base) == want
+
+
 def test_redaction_keeps_rows_columns_and_other_text(docs):
     rows = docs([(1, "a password=hunter22 b"), (2, None), (3, "plain")]).withColumnRenamed("lang", "spans")
     out = secrets.redact(rows)

@@ -46,6 +46,16 @@ def test_rules_see_the_closing_slash_of_aliases(spark):
     assert out == {1: "block", 2: "allow", 3: "block", 4: "block"}
 
 
+def test_links_are_read_as_browsers_read_them(spark):
+    canonical = '<link rel="canonical" href="{}">'.format
+    pages = spark.createDataFrame([
+        (1, "http://x.io/?a=1&b=2", canonical("http://bad.com/")), (2, "http://y.io/", canonical("http://x.io/?a=1&amp;b=2")),
+        (3, "http://z.io/", f"<!-- {canonical('http://bad.com/')} --><p>"), (4, "http://v.io/", f"<script>'{canonical('http://bad.com/')}'</script>"),
+        (5, "http://w.io/", f"<!-- open {canonical('http://bad.com/')}")], PAGES)
+    out = {r["page_id"]: r["verdict"] for r in url_filter.judge(pages, RULES).collect()}
+    assert out == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
+
+
 @pytest.mark.parametrize("edges, want", [
     ([(i, i + 1) for i in range(30)], {i: 0 for i in range(31)}),
     ([(9, i) for i in range(8)] + [(20, 21), (5, 5), (33, 33), (None, 4)], {i: 0 for i in [*range(8), 9]} | {20: 20, 21: 20, 33: 33}),
