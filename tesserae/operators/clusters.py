@@ -65,6 +65,28 @@ def cluster_composition(labels: DataFrame) -> DataFrame:
     )
 
 
+def chip_mixing(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
+    """Adds to ``labels`` how well chips mix around each bin of a joint embedding.
+
+    ``neighbors``: ``bin, neighbor, weight``; ``labels``: ``bin, chip, cluster`` and any others.  ``same_share``: share of the
+    neighbours from the bin's own chip; ``expected_share``: share of that chip among all other bins; ``mixing``:
+    ``(1 - same_share) / (1 - expected_share)``, 0 if chips are apart and 1 if mixed as by chance; ``cluster_mixing``: its
+    mean over the cluster.  What is undefined is null, as without other bins or other chips.
+    """
+    sizes = labels.groupBy("chip").agg(F.count("*").alias("own_bins"))
+    total = F.sum("own_bins").over(Window.partitionBy())  # one row per chip
+    sizes = bounded_broadcast(sizes.withColumn("all_bins", total))
+    chips = labels.select("bin", "chip")
+    shares = (neighbors.join(chips, "bin").join(chips.withColumnsRenamed({"bin": "neighbor", "chip": "other"}), "neighbor")
+              .groupBy("bin").agg((F.sum(F.when(F.col("chip") == F.col("other"), F.col("weight")).otherwise(0.0))
+                                   / F.sum("weight")).alias("same_share")))
+    expected = F.try_divide((F.col("own_bins") - 1).cast("double"), (F.col("all_bins") - 1).cast("double"))
+    rows = labels.join(shares, "bin", "left").join(sizes, "chip").withColumn("expected_share", expected)
+    rows = rows.withColumn("mixing", F.try_divide(1 - F.col("same_share"), 1 - F.col("expected_share")))
+    means = rows.where("cluster is not null").groupBy("cluster").agg(F.avg("mixing").alias("cluster_mixing"))
+    return rows.join(bounded_broadcast(means), "cluster", "left").drop("own_bins", "all_bins")
+
+
 def annotate_embedding(coords: DataFrame, labels: DataFrame, bins: DataFrame) -> DataFrame:
     """Bin coordinates (``x, y``) with cluster and ``n_counts``, plus one label row per
     cluster at the median coordinates of its bins (``is_label`` true, bin null)."""

@@ -269,6 +269,31 @@ def knn(vectors: DataFrame, k: int = 30, metric: str = "euclidean", exact: bool
     return ranked.select("sample", "bin", F.col("rank").cast("int"), "neighbor", dist.alias("distance"))
 
 
+def nearest_with_ties(vectors: DataFrame, k: int, tolerance: float = 1e-5) -> DataFrame:
+    """``sample, bin, neighbor, weight``: the ``k`` nearest other bins, all if fewer, with weights that add up to their number.
+
+    Bins within ``tolerance`` of the last distance tie: they share the places left in equal parts.  If that many tie that
+    a search does not reach the end of them, it is repeated for more neighbours.
+    """
+    asked = 2 * k + 1
+    while True:
+        graph = cut_lineage(knn(vectors, asked).where("bin <> neighbor"))
+        place = Window.partitionBy("sample", "bin")
+        last = F.max(F.when(F.col("place") <= k, F.col("distance"))).over(place)
+        ranked = graph.withColumn("place", F.row_number().over(place.orderBy("distance", "neighbor"))).withColumn("last", last)
+        # lists that are full and still at the last distance may go on
+        cut_off = ranked.groupBy("sample", "bin").agg(F.count("*").alias("n"), F.max("distance").alias("d"), F.first("last").alias("last"))
+        if cut_off.where((F.col("n") >= asked - 1) & (F.col("d") <= F.col("last") + tolerance)).isEmpty():
+            break
+        release(graph)
+        asked *= 4
+    near = ranked.where(F.col("distance") <= F.col("last") + tolerance)
+    ties = F.col("distance") >= F.col("last") - tolerance
+    closer, tied = F.count_if(~ties).over(place), F.count_if(ties).over(place)
+    places = F.least(F.lit(k), F.count("*").over(place))
+    return near.select("sample", "bin", "neighbor", F.when(ties, (places - closer) / tied).otherwise(1.0).alias("weight"))
+
+
 def _solve_sigma(dists, rho, target, iters: int = 100):
     """Bisection for ``sigma`` with ``sum(exp(-max(0, d - rho) / sigma)) = target`` (JVM-side)."""
     def total(sigma):

@@ -278,16 +278,29 @@ def force_layout(spark: SparkSession, data_dir: str, epochs: int = 30, seed_from
     return LY.force_atlas(conn, init, epochs=epochs)
 
 
-def multi_sample_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All chips merged on the cleaned gene list and clustered jointly; composition by chip.
+def joint_atlas(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The embedding chain of all chips' bins as one data set on the cleaned gene list, and the chip of each bin.
 
-    The merged bins (``<sample>_<bin>``) form one data set, so the embedding chain
-    and communities span chips; each cluster's share of bins per chip is reported.
+    Bins are named ``<sample>_<bin>``; the second table is ``bin, chip, own``, with ``own`` the bin's name on its chip.
     """
     merged = MX.merge_samples(gem_matrix(spark, data_dir), clean_panel_genes(spark, data_dir))
     joint = merged.select(F.lit("atlas").alias("sample"), "bin", F.col("sample").alias("chip"), "gene",
                           "total", "spliced", "unspliced")
-    chips = joint.select("bin", "chip").distinct()
-    result = embed_and_cluster(cut_lineage(joint.drop("chip")))
-    labels = result["clusters"].join(chips, "bin").select(F.col("chip").alias("sample"), "bin", "cluster")
-    return CL.cluster_composition(labels)
+    own = F.expr("substring(bin, length(chip) + 2)").alias("own")
+    return embed_and_cluster(cut_lineage(joint.drop("chip"))), joint.select("bin", "chip", own).distinct()
+
+
+def multi_sample_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All chips merged on the cleaned gene list and clustered jointly: each cluster's share of bins per chip."""
+    tables, chips = joint_atlas(spark, data_dir)
+    return CL.cluster_composition(tables["clusters"].join(chips, "bin").select(F.col("chip").alias("sample"), "bin", "cluster"))
+
+
+def atlas_mixing(spark: SparkSession, data_dir: str, k: int = 29, n_dims: int = 15) -> DataFrame:
+    """How well the chips mix among each bin's ``k`` nearest others in the joint embedding, per bin and cluster."""
+    tables, chips = joint_atlas(spark, data_dir)
+    vectors = embedding_vectors(tables["pca"], n_dims)
+    labels = chips.join(tables["clusters"].select("bin", "cluster"), "bin", "left")
+    mixed = CL.chip_mixing(cut_lineage(NB.nearest_with_ties(vectors, k)), labels)
+    return mixed.select(F.col("chip").alias("sample"), F.col("own").alias("bin"), "cluster", "same_share", "expected_share",
+                        "mixing", "cluster_mixing")
