@@ -317,7 +317,8 @@ def stationary_scores(trans: DataFrame, bins: DataFrame, tol: float = 1e-10, max
     change is below ``tol``; ``root`` does the same on the row-normalised transpose, where
     bins without inflow get the self loop.
     With ``lazy`` the iteration runs on ``(I + T) / 2``, which has the same limit and
-    also converges for periodic chains, at up to half the speed.
+    also converges for periodic chains, at up to half the speed; chains that do not settle
+    are run again that way, and an error tells if they still do not.
     Both chains of all samples advance in the same jobs; lineage is cut every
     ``check_every`` steps.  Scores are divided by their maximum.
     """
@@ -341,28 +342,31 @@ def stationary_scores(trans: DataFrame, bins: DataFrame, tol: float = 1e-10, max
         stays = vec.select("sample", "chain", "bin", F.col("bin").alias("dst"), F.lit(0.5).alias("p"))
         steps = steps.withColumn("p", F.col("p") * 0.5).unionByName(stays)
     steps = cut_lineage(steps)
-    it = 0
-    block = check_every
-    while it < max_iter:
+
+    def step(v: DataFrame) -> DataFrame:
+        moved = v.join(steps, ["sample", "chain", "bin"]).groupBy("sample", "chain", "dst")
+        return moved.agg(F.sum(F.col("v") * F.col("p")).alias("v")).withColumnRenamed("dst", "bin")
+
+    def change(one: DataFrame, two: DataFrame) -> float:
+        both = one.join(two.withColumnRenamed("v", "v0"), ["sample", "chain", "bin"], "full_outer")
+        return both.agg(F.max(F.abs(F.coalesce("v", F.lit(0.0)) - F.coalesce("v0", F.lit(0.0)))).alias("d")).first()["d"] or 0.0
+
+    for _ in range(0, max_iter, check_every):
         cur = vec
-        for _ in range(block):
-            cur = (
-                cur.join(steps, ["sample", "chain", "bin"])
-                .groupBy("sample", "chain", "dst")
-                .agg(F.sum(F.col("v") * F.col("p")).alias("v"))
-                .withColumnRenamed("dst", "bin")
-            )
-            it += 1
+        for _ in range(check_every):
+            cur = step(cur)
         cur = cut_lineage(cur)
-        delta = (
-            cur.join(vec.withColumnRenamed("v", "v0"), ["sample", "chain", "bin"], "full_outer")
-            .agg(F.max(F.abs(F.coalesce("v", F.lit(0.0)) - F.coalesce("v0", F.lit(0.0)))).alias("d"))
-            .first()["d"]
-        )
+        periodic = change(cur, vec) < tol
         release(vec)
         vec = cur
-        if delta is None or delta < tol:
+        if change(step(vec), vec) < tol:
             break
+        if periodic and not lazy:  # comes back after some steps, but never rests
+            return stationary_scores(trans, bins, tol, max_iter, check_every, lazy=True)
+    else:
+        if lazy:
+            raise RuntimeError(f"the chains still change after {max_iter} steps")
+        return stationary_scores(trans, bins, tol, 4 * max_iter, check_every, lazy=True)
     top = F.max("v").over(Window.partitionBy("sample", "chain"))
     scaled = vec.withColumn("s", F.col("v") / top)
     wide = scaled.groupBy("sample", "bin").agg(

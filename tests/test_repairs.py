@@ -34,6 +34,18 @@ def test_bins_without_inflow_keep_their_mass_in_the_root_chain(spark):
     assert got["a"] == 1.0
 
 
+def test_periodic_and_split_chains_come_to_rest(spark):
+    # a star whose centre and arms take turns, and two closed groups in one sample
+    edges = {("p", "a", x): 1 / 3 for x in "bcd"} | {("p", x, "a"): 1.0 for x in "bcd"} | {
+        ("q", "a", "b"): 1.0, ("q", "b", "b"): 1.0, ("q", "c", "d"): 0.5, ("q", "c", "c"): 0.5, ("q", "d", "c"): 1.0}
+    trans = spark.createDataFrame([(*k, p) for k, p in edges.items()], "sample string, src string, dst string, probability double")
+    bins = spark.createDataFrame([(s, b) for s in "pq" for b in "abcd"], "sample string, bin string")
+    got = {(r["sample"], r["bin"]): r["end_score"] for r in stationary_scores(trans, bins).collect()}
+    # at rest the centre has half of the mass; b keeps that of a, and c has twice as much as d
+    want = {"p": [1.0, 1 / 3, 1 / 3, 1 / 3], "q": [0.0, 1.0, 2 / 3, 1 / 3]}
+    assert np.allclose([[got[s, b] for b in "abcd"] for s in "pq"], [want["p"], want["q"]], atol=1e-8)
+
+
 def test_field_counts_a_bin_once_where_an_axis_has_no_extent(spark):
     arrows = spark.createDataFrame([("s", "a", 1.0, 0.0), ("s", "b", 1.0, 0.0)], "sample string, bin string, dx double, dy double")
     places = spark.createDataFrame([("s", "a", 3.0, 0.0), ("s", "b", 3.0, 4.0)], "sample string, bin string, px double, py double")
