@@ -8,7 +8,6 @@ overlap is too small is dropped with all pairs below it.  What remains is compar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
