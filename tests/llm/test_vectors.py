@@ -69,3 +69,12 @@ def test_no_vectors(spark):
     lone = spark.createDataFrame([(0, [1.0], 1), (1, None, 1)], SCHEMA)
     assert topk.search(lone, F.col("vec_id") == 0).count() == 0
     assert [tuple(r) for r in metric_join.cosine_groups(lone, 0.93).orderBy("vec_id").collect()] == [(0, 0, 0), (1, 0, 1)]
+
+
+def test_copies_do_not_grow_with_the_number_of_labels(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    table = spark.createDataFrame([(i, x.tolist(), i % 40) for i, x in enumerate(rng.standard_normal((2000, 20)))], SCHEMA)
+    copies, compare = [], metric_join._compare
+    monkeypatch.setattr(metric_join, "_compare", lambda cells, *rest: copies.append(cells.count()) or compare(cells, *rest))
+    assert metric_join.cosine_groups(table, 0.93, cell_rows=25).count() == 2000
+    assert copies[0] <= 2 * 2000
