@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -33,3 +35,25 @@ def test_many_genes(spark, monkeypatch, n_bins):
     leading = vectors[:, ::-1][:, :k]
     leading = leading * np.sign(leading[np.abs(leading).argmax(axis=0), range(k)])
     assert np.allclose(table, centred @ leading, atol=1e-5)
+
+
+def test_scores_by_blocks_of_bins(spark, monkeypatch):
+    monkeypatch.setattr(DC, "_ENTRIES", 300)
+    monkeypatch.setattr(DC, "_GENES", 16)
+    rng = np.random.default_rng(5)
+    data = {s: np.where(rng.random((n, 40)) < 0.4, rng.gamma(2.0, size=(n, 40)), 0.0) for s, n in (("S", 120), ("T", 3))}
+    data["S"][7] = 0  # a bin without any entry
+    rows = [(s, f"b{i:03d}", f"g{j:02d}", float(x[i, j]), 0.0) for s, x in data.items() for i, j in zip(*np.nonzero(x))]
+    scaled = spark.createDataFrame(rows, "sample string, bin string, gene string, value double, zero_value double")
+    bins = spark.createDataFrame([(s, f"b{i:03d}") for s, x in data.items() for i in range(len(x))], "sample string, bin string")
+    scores, _ = DC.pca(scaled, bins, scaled.select("sample", "gene"), 6)
+
+    got = scores.toPandas()
+    for s, x in data.items():
+        centred = x - x.mean(axis=0)
+        leading = np.linalg.svd(centred, full_matrices=False)[2][:min(6, len(x) - 1)]
+        table = got[got["sample"] == s].pivot(index="bin", columns="component", values="score").sort_index().to_numpy()
+        assert np.allclose(np.abs(table), np.abs(centred @ leading.T), atol=1e-8)
+    # entries are never multiplied by the number of components
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[sample#\d+, bin#\d+, component#\d+", plan)
