@@ -24,6 +24,8 @@ _INTEGERS = {ord(kind): struct.Struct("<" + form) for kind, form in zip("cCsSiI"
 _TAG = re.compile(rb"[A-Za-z][A-Za-z0-9][AcCsSiIfZHB]").fullmatch
 #: Records that must follow each other from a place for it to count as the start of one.
 _CONFIRMED = 64
+#: Bytes of content that are unpacked at a time, and among which the first record is looked for.
+_CONTENT_BYTES, _SEARCHED_BYTES = 1 << 22, 1 << 24
 
 SCHEMA = pa.schema([("record_offset", pa.int64()), ("qname", pa.string()), ("flag", pa.int32()), ("ref_id", pa.int32()),
                     ("pos", pa.int64()), ("mapq", pa.int32()), ("cigar", pa.string()),
@@ -164,26 +166,49 @@ def records(data: bytes, own: int, base: int, sequences: int, header_end: int,
     ``data`` goes on behind ``own`` far enough for the last of these records to be whole.  ``sequences`` is the
     number of sequences of the file, ``header_end`` that of :func:`read_header`.  Bases and qualities are left out.
     """
-    places, starts, parts, length, mine = [], [], [], 0, 0
-    for place, content in inflated(data, first_block(data)):
-        places.append(base + place)
-        starts.append(length)
-        parts.append(content)
-        length += len(content)
-        if place < own:
-            mine = length
-    text = b"".join(parts)
+    blocks, text, places, starts, mine = inflated(data, first_block(data)), b"", [], [], 0
+
+    def unpack(end: int) -> bool:
+        """Go on with ``text`` up to ``end`` at least; False if ``data`` has no more."""
+        nonlocal text, mine
+        parts, length = [text], len(text)
+        while length < end and (found := next(blocks, None)):
+            place, content = found
+            places.append(base + place)
+            starts.append(length)
+            parts.append(content)
+            length += len(content)
+            if place < own:
+                mine = length
+        text = b"".join(parts)
+        return len(parts) > 1
+
+    unpack(_SEARCHED_BYTES)
     block, inside = header_end >> 16, header_end & 0xFFFF
+    while places and places[-1] < block and unpack(len(text) + _CONTENT_BYTES):
+        pass
     if block in places:
         at = starts[places.index(block)] + inside
     elif places and places[0] > block:
-        at = _first_record(text, mine, sequences)
+        while (at := _first_record(text, mine, sequences)) == mine and unpack(len(text) + _CONTENT_BYTES):
+            pass
     else:
-        at = mine
+        at, blocks = mine, iter(())
     cigars, columns = {}, [[] for _ in SCHEMA]
-    while at < mine:
+    while True:
         if at + _FIXED.size > len(text) or at + 4 + int.from_bytes(text[at:at + 4], "little") > len(text):
-            raise ValueError(f"a record that starts near byte {places[-1]} of a BAM file is cut off or longer than allowed")
+            # blocks that are done with go, the next ones come
+            done = max(bisect_right(starts, at) - 1, 0)
+            if done:
+                gone = starts[done]
+                text, at, mine = text[gone:], at - gone, mine - gone
+                places, starts = places[done:], [s - gone for s in starts[done:]]
+            if unpack(len(text) + _CONTENT_BYTES):
+                continue
+            if at < mine:
+                raise ValueError(f"a record that starts near byte {places[-1]} of a BAM file is cut off or longer than allowed")
+        if at >= mine:
+            break
         size, ref, pos, name, mapq, _, operations, flag, bases, _, _, _ = _FIXED.unpack_from(text, at)
         fields = at + _FIXED.size + name
         optional, end = fields + 4 * operations + (bases + 1) // 2 + bases, at + 4 + size

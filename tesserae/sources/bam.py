@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -83,14 +84,15 @@ def scan_chunks(chunks: DataFrame, split_bytes: int = SPLIT_BYTES, record_bytes:
         "range", F.explode(F.sequence(F.floor(first), F.floor(last))))
 
     def decode(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
+        first = next(batches)
+        sequences, header_end = first["sequences"][0].as_py(), first["header_end"][0].as_py()
         start = key[1].as_py() * split_bytes
-        base, data = _joined(held)
+        base, data = _joined(chain([first], batches))
         # the range begins and ends within chunks
         skipped = max(0, start - base)
         own = start + split_bytes - max(start, base)
-        sequences, header_end = held[0]["sequences"][0].as_py(), held[0]["header_end"][0].as_py()
-        for batch in bam.records(data[skipped:], own, base + skipped, sequences, header_end):
+        data = data[skipped:]
+        for batch in bam.records(data, own, base + skipped, sequences, header_end):
             yield pa.RecordBatch.from_arrays([pa.repeat(key[0], len(batch)), *batch.columns],
                                              names=["sample", *batch.schema.names])
 

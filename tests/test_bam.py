@@ -2,6 +2,7 @@
 
 import random
 import struct
+import tracemalloc
 import zlib
 
 import pytest
@@ -93,6 +94,17 @@ def test_any_split_gives_the_same_rows(spark, content, tmp_path):
     assert b.select(a.columns).where("qname = 'twin'").select("rname", "tags").first() == ("chr1", SHOWN)
 
 
+def test_a_range_is_unpacked_bit_by_bit():
+    packed = bam_file([record(f"r{i}", bases=30_000) for i in range(2500)], 60_000)  # 110 MB of content
+    names, end = bam.read_header(packed)
+    tracemalloc.start()
+    found = [name for b in bam.records(packed, len(packed), 0, len(names), end, rows=100) for name in b["qname"].to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [f"r{i}" for i in range(2500)]
+    assert peak < 60e6
+
+
 def test_long_headers_and_faulty_files(spark, content, monkeypatch):
     monkeypatch.setattr(source, "_HEADER_BYTES", 100)
     rng = random.Random(2)
