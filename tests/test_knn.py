@@ -75,3 +75,17 @@ def test_approximate_recall_in_many_dimensions(spark):
         (vecs[asked, None, d] - vecs[None, :, d]) ** 2 for d in range(4, 15)), k, axis=1)[:, :k]
     found = got.groupby("bin")["neighbor"].agg(set)
     assert np.mean([len(found[a] & set(w)) / k for a, w in zip(asked.tolist(), near.tolist())]) >= 0.9
+
+
+def test_equal_bins_do_not_multiply_what_a_search_returns(spark):
+    """Made-up chip where most bins are equal, as bins without any variable gene are."""
+    names = [f"b{i:03d}" for i in range(300)]
+    rows = [("S", n, [0.5, 0.5] if i % 5 else [float(i), 1.0]) for i, n in enumerate(names)]
+    tiles = spark.createDataFrame([("S", t, rows[lo:lo + 75]) for t, lo in zip(("t00", "t01", "t10", "t11"), range(0, 300, 75))],
+                                  "sample string, tile string, bins array<struct<sample string, bin string, vec array<double>>>")
+    pairs = spark.createDataFrame([("S", t, u) for t in ("t00", "t01", "t10", "t11") for u in ("t00", "t01", "t10", "t11")],
+                                  "sample string, t string, u string")
+    found = NB._search(tiles, pairs, 4, "euclidean").toPandas()
+    assert found.groupby("bin").size().eq(4).all() and len(found) == 1200
+    want = brute(np.array([r[2] for r in rows]), names, 4, "euclidean")
+    assert {b: set(g["neighbor"]) for b, g in found.groupby("bin")} == {b: set(w) for b, w in want.items()}
