@@ -33,6 +33,17 @@ def test_velocity_graph_equals_dense_correlations(spark):
     assert all(found[k] == pytest.approx(expected[k], abs=1e-9) for k in expected)
 
 
+def test_candidates_of_near_sources_share_a_row(spark):
+    """Made-up ring of bins: the many two-step paths between them never become rows."""
+    n, steps = 60, (0, 1, 2, 3, -1, -2, -3)
+    graph = spark.createDataFrame([("S1", f"b{i}", f"b{(i + d) % n}") for i in range(n) for d in steps],
+                                  "sample string, bin string, neighbor string")
+    rows = VL.two_step_candidates(graph).collect()
+    pairs = [(r["bins"][a], r["bins"][b]) for r in rows for a, b in zip(r["src"], r["dst"])]
+    assert len(rows) < n / 2
+    assert sorted(pairs) == sorted((f"b{i}", f"b{(i + d) % n}") for i in range(n) for d in range(-6, 7) if d)
+
+
 @pytest.mark.parametrize("ratio, switch, scaling", [(0.5, 3.0, 1.0), (2.0, 2.0, 0.4)])
 def test_planted_rates_are_recovered(spark, ratio, switch, scaling):
     times, u, s = DY.curve_points(ratio, switch)
