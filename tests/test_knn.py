@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tesserae.operators import neighbors as NB
 
@@ -89,3 +90,11 @@ def test_equal_bins_do_not_multiply_what_a_search_returns(spark):
     assert found.groupby("bin").size().eq(4).all() and len(found) == 1200
     want = brute(np.array([r[2] for r in rows]), names, 4, "euclidean")
     assert {b: set(g["neighbor"]) for b, g in found.groupby("bin")} == {b: set(w) for b, w in want.items()}
+
+
+def test_search_for_the_kernel_width_sums_once_per_step(spark):
+    sigma = NB._solve_sigma(F.col("ds"), F.col("rho"), F.col("target"))
+    assert str(sigma).lower().count("exp(") == 1
+    row = spark.range(1).select(F.array(*map(F.lit, (1.0, 2.0, 4.0))).alias("ds"), F.lit(1.0).alias("rho"), F.lit(2.0).alias("target"))
+    found = row.select(sigma).first()[0]
+    assert abs(1 + np.exp(-1 / found) + np.exp(-3 / found) - 2) < 1e-9
